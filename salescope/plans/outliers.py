@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.quantiles import exact_quantiles
+from salescope.plans.reference_sql import PRICED
 
 
 def iqr_bounds(priced: DataFrame, factor: float = 1.5, column: str = "amount") -> DataFrame:
@@ -85,3 +86,47 @@ def outlier_box_stats(flagged: DataFrame) -> DataFrame:
     return stats.join(fences, "is_outlier").select(
         F.col("is_outlier").cast("int").alias("is_outlier"), "n", "q1", "median", "q3",
         "lower_whisker", "upper_whisker", "beyond")
+
+
+# ------------------------------------------------------------- reference SQL
+
+_BOUNDS = PRICED + """,
+q AS (SELECT CAST(quantile_cont(CAST(amount AS DOUBLE), 0.25) AS DOUBLE) AS q1,
+             CAST(quantile_cont(CAST(amount AS DOUBLE), 0.75) AS DOUBLE) AS q3 FROM priced),
+bounds AS (SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound,
+                  q3 + 1.5 * (q3 - q1) AS upper_bound FROM q),
+flagged AS (SELECT p.sales_id, p.amount,
+                   CAST(CASE WHEN p.amount < b.lower_bound OR p.amount > b.upper_bound THEN 1 ELSE 0 END AS INTEGER)
+                   AS is_outlier
+            FROM priced p, bounds b)"""
+
+IQR_BOUNDS_SQL = "WITH " + _BOUNDS + "\nSELECT * FROM bounds"
+
+FLAG_OUTLIERS_SQL = "WITH " + _BOUNDS + "\nSELECT * FROM flagged"
+
+OUTLIER_SUMMARY_SQL = "WITH " + _BOUNDS + """
+SELECT count(*) AS sales, CAST(sum(is_outlier) AS BIGINT) AS outliers, count(*) - sum(is_outlier) AS normal,
+       sum(is_outlier) * 100.0 / count(*) AS outlier_pct, (count(*) - sum(is_outlier)) * 100.0 / count(*) AS normal_pct
+FROM flagged"""
+
+OUTLIER_SAMPLE_SQL = "WITH " + _BOUNDS + """
+SELECT f.sales_id, p.quantity, p.price, p.discount, p.amount, f.is_outlier
+FROM flagged f JOIN priced p USING (sales_id) WHERE f.is_outlier = 1 ORDER BY f.sales_id LIMIT 5"""
+
+OUTLIER_BOX_STATS_SQL = "WITH " + _BOUNDS + """,
+g AS (SELECT is_outlier, count(*) AS n,
+             quantile_cont(CAST(amount AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median,
+             quantile_cont(CAST(amount AS DOUBLE), 0.75) AS q3
+      FROM flagged WHERE amount IS NOT NULL GROUP BY 1)
+SELECT g.is_outlier, g.n, g.q1, g.median, g.q3,
+       min(CAST(f.amount AS DOUBLE)) FILTER (CAST(f.amount AS DOUBLE) >= g.q1 - 1.5 * (g.q3 - g.q1)) AS lower_whisker,
+       max(CAST(f.amount AS DOUBLE)) FILTER (CAST(f.amount AS DOUBLE) <= g.q3 + 1.5 * (g.q3 - g.q1)) AS upper_whisker,
+       count(*) FILTER (CAST(f.amount AS DOUBLE) < g.q1 - 1.5 * (g.q3 - g.q1)
+                        OR CAST(f.amount AS DOUBLE) > g.q3 + 1.5 * (g.q3 - g.q1)) AS beyond
+FROM g JOIN flagged f ON f.is_outlier = g.is_outlier AND f.amount IS NOT NULL
+GROUP BY g.is_outlier, g.n, g.q1, g.median, g.q3"""
+
+EXACT_QUANTILES_SQL = "WITH " + PRICED + """
+SELECT unnest([0.05, 0.25, 0.5, 0.75, 0.95]) AS prob,
+       unnest(quantile_cont(CAST(amount AS DOUBLE), [0.05, 0.25, 0.5, 0.75, 0.95])) AS quantile
+FROM priced"""

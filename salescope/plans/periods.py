@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salescope.functions.expressions import AMOUNT_TYPE, calendar_day, day_of_week
 from salescope.operators.profiling import group_stability
 from salescope.operators.windows import lagged_difference, rolling_sum, running_total
+from salescope.plans.reference_sql import DAILY
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA
 from pyspark.sql import types as T
 
@@ -159,3 +160,70 @@ def best_period_sweep(daily: DataFrame, max_n: int = 14) -> DataFrame:
         "start_day", F.col("day").alias("end_day"))).alias("_b"))
     return best.select(F.col("n").cast("int").alias("n"), "_b.start_day", "_b.end_day",
                        F.col("_b.revenue").cast(AMOUNT_TYPE).alias("revenue"))
+
+
+# ------------------------------------------------------------- reference SQL
+
+DAILY_REVENUE_SQL = "WITH " + DAILY + "\nSELECT * FROM daily"
+
+SERIES_COVERAGE_SQL = "WITH " + DAILY + """
+SELECT count(*) AS days, min(day) AS first_day, max(day) AS last_day FROM daily"""
+
+_WINDOWS5 = DAILY + """,
+w AS (SELECT day AS end_day,
+             min(day) OVER (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS start_day,
+             count(*) OVER (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS k,
+             sum(revenue) OVER (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS total
+      FROM daily),
+best AS (SELECT start_day, end_day, CAST(total AS DECIMAL(38,6)) AS revenue, CAST(5 AS INTEGER) AS days
+         FROM w WHERE k = 5 ORDER BY total DESC, start_day LIMIT 1)"""
+
+BEST_PERIOD_SQL = "WITH " + _WINDOWS5 + "\nSELECT * FROM best"
+
+BEST_PERIOD_BREAKDOWN_SQL = "WITH " + _WINDOWS5 + """
+SELECT d.day, d.revenue FROM daily d, best b WHERE d.day BETWEEN b.start_day AND b.end_day"""
+
+BEST_DAY_SQL = "WITH " + DAILY + """
+SELECT day AS start_day, day AS end_day, revenue, CAST(1 AS INTEGER) AS days
+FROM daily ORDER BY revenue DESC, day LIMIT 1"""
+
+PERIOD_RECONCILIATION_SQL = "WITH " + _WINDOWS5 + """
+SELECT revenue AS window_revenue, revenue AS cumulative_revenue, CAST(0 AS DECIMAL(38,6)) AS difference,
+       true AS agree FROM best"""
+
+ROLLING_REVENUE_SQL = "WITH " + DAILY + """
+SELECT day, revenue,
+       CASE WHEN count(*) OVER (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) = 5
+            THEN CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DECIMAL(38,6))
+       END AS rolling_revenue
+FROM daily"""
+
+CUMULATIVE_REVENUE_SQL = "WITH " + DAILY + """
+SELECT day, revenue, CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                          AS DECIMAL(38,6)) AS running_revenue
+FROM daily"""
+
+GROUP_STABILITY_SQL = "WITH " + DAILY + """,
+g AS (SELECT CAST(isodow(day) - 1 AS INTEGER) AS day_of_week, count(revenue) AS n,
+             CAST(avg(revenue) AS DOUBLE) AS mean, CAST(min(revenue) AS DOUBLE) AS min,
+             CAST(max(revenue) AS DOUBLE) AS max,
+             CASE WHEN count(revenue) >= 2 THEN stddev_samp(CAST(revenue AS DOUBLE)) END AS stddev
+      FROM daily GROUP BY 1),
+c AS (SELECT *, CASE WHEN mean <> 0 THEN stddev * 100 / mean END AS cv_pct FROM g)
+SELECT day_of_week, n, mean, min, max, stddev, cv_pct,
+       CASE WHEN cv_pct < 5 THEN 'low' WHEN cv_pct <= 10 THEN 'medium' WHEN cv_pct > 10 THEN 'high' END AS band,
+       mean / min(mean) OVER () AS ratio_to_lowest,
+       coalesce(day_of_week = (SELECT day_of_week FROM c ORDER BY mean, day_of_week LIMIT 1), false)
+           AS is_lowest_mean,
+       coalesce(day_of_week = (SELECT day_of_week FROM c WHERE cv_pct IS NOT NULL
+                               ORDER BY cv_pct, day_of_week LIMIT 1), false) AS is_steadiest
+FROM c"""
+
+BEST_PERIOD_SWEEP_SQL = "WITH " + DAILY + """,
+numbered AS (SELECT day, revenue, row_number() OVER (ORDER BY day) AS pos FROM daily),
+lengths AS (SELECT range AS n FROM range(1, 15)),
+w AS (SELECT l.n, s.day AS start_day, e.day AS end_day,
+             (SELECT sum(revenue) FROM numbered x WHERE x.pos BETWEEN s.pos AND e.pos) AS total
+      FROM lengths l JOIN numbered s ON true JOIN numbered e ON e.pos = s.pos + l.n - 1)
+SELECT CAST(n AS INTEGER) AS n, start_day, end_day, CAST(total AS DECIMAL(38,6)) AS revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY n ORDER BY total DESC, start_day) AS rn FROM w) WHERE rn = 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.expressions import (AMOUNT_TYPE, day_of_week, day_type, dollar_label,
                                              hour_label, hour_of_day, line_amount, relative_gap)
+from salescope.plans.reference_sql import PRICED
 from salescope.sources.tables import SALES_COLUMNS
 
 
@@ -91,3 +92,54 @@ def revenue_report_labels(priced: DataFrame) -> DataFrame:
     """The hourly report as text: ``09:00`` and ``$1,234.50``."""
     return revenue_by_hour(priced).select(
         "hour", hour_label("hour").alias("hour_label"), dollar_label("revenue").alias("revenue_label"))
+
+
+# ------------------------------------------------------------- reference SQL
+
+PRICED_SALES_SQL = "WITH " + PRICED + "\nSELECT * FROM priced"
+
+_BY_HOUR = PRICED + """,
+by_hour AS (SELECT CAST(hour(sales_date) AS INTEGER) AS hour,
+                   CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS revenue
+            FROM priced WHERE sales_date IS NOT NULL GROUP BY 1)"""
+
+REVENUE_BY_HOUR_SQL = "WITH " + _BY_HOUR + "\nSELECT * FROM by_hour"
+
+PEAK_HOUR_SQL = "WITH " + _BY_HOUR + """
+SELECT hour, lpad(CAST(hour AS VARCHAR), 2, '0') || ':00' AS hour_label, revenue
+FROM by_hour ORDER BY revenue DESC, hour LIMIT 1"""
+
+TOP_HOURS_SQL = "WITH " + _BY_HOUR + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, hour) AS INTEGER) AS position, hour, revenue
+FROM by_hour ORDER BY revenue DESC, hour LIMIT 5"""
+
+_BY_DAY_TYPE = PRICED + """,
+by_type AS (SELECT CASE WHEN isodow(sales_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+                   CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS revenue
+            FROM priced GROUP BY 1)"""
+
+REVENUE_BY_DAY_TYPE_SQL = "WITH " + _BY_DAY_TYPE + "\nSELECT * FROM by_type"
+
+WEEKDAY_WEEKEND_GAP_SQL = "WITH " + _BY_DAY_TYPE + """,
+both_ AS (SELECT CAST(coalesce(sum(revenue) FILTER (day_type = 'weekday'), 0) AS DECIMAL(38,6)) AS wd,
+                 CAST(coalesce(sum(revenue) FILTER (day_type = 'weekend'), 0) AS DECIMAL(38,6)) AS we FROM by_type)
+SELECT wd AS weekday_revenue, we AS weekend_revenue, CAST(abs(wd - we) AS DECIMAL(38,6)) AS gap,
+       CASE WHEN least(wd, we) <> 0 THEN CAST(abs(wd - we) AS DOUBLE) * 100 / CAST(least(wd, we) AS DOUBLE) END AS gap_pct,
+       CASE WHEN wd > we THEN 'weekday' ELSE 'weekend' END AS leader
+FROM both_"""
+
+REVENUE_BY_WEEKDAY_SQL = "WITH " + PRICED + """
+SELECT CAST(isodow(sales_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS revenue
+FROM priced WHERE sales_date IS NOT NULL GROUP BY 1"""
+
+DAY_TYPE_SHARE_SQL = "WITH " + _BY_DAY_TYPE + """
+SELECT day_type, revenue,
+       CASE WHEN sum(revenue) OVER () <> 0
+            THEN CAST(revenue AS DOUBLE) * 100 / CAST(sum(revenue) OVER () AS DOUBLE) END AS share_pct
+FROM by_type"""
+
+REVENUE_REPORT_LABELS_SQL = "WITH " + _BY_HOUR + """
+SELECT hour, lpad(CAST(hour AS VARCHAR), 2, '0') || ':00' AS hour_label,
+       '$' || format('{:,.2f}', round(revenue, 2)) AS revenue_label
+FROM by_hour"""

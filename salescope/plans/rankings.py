@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salescope.functions.expressions import (full_name, hundredths_label, hundredths_to_pct,
                                              percent_hundredths)
 from salescope.operators.windows import first_per_group
+from salescope.plans.reference_sql import SALES, hundredths, label
 
 # Above this many rows a top-k result is left to the adaptive planner instead of
 # being broadcast explicitly.
@@ -226,3 +227,93 @@ def ranking_report(sales: DataFrame, products: DataFrame, categories: DataFrame,
     return top_products(staged, products, k) \
         .join(sellers, "product_id", "left").join(reach, "product_id", "left") \
         .join(category, "product_id", "left")
+
+
+# ------------------------------------------------------------- reference SQL
+
+_UNITS = SALES + """,
+units AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_units
+          FROM sales WHERE product_id IS NOT NULL GROUP BY product_id)"""
+
+_TOP5 = _UNITS + """,
+top AS (SELECT u.product_id, p.product_name, u.total_units
+        FROM units u JOIN product_catalog p USING (product_id)
+        ORDER BY u.total_units DESC, u.product_id LIMIT 5)"""
+
+TOP_PRODUCTS_SQL = "WITH " + _TOP5 + "\nSELECT * FROM top"
+
+_SELLERS = _TOP5 + """,
+seller_units AS (
+  SELECT t.product_id, t.product_name, t.total_units, s.salesperson_id,
+         e.first_name || ' ' || e.last_name AS seller_name, CAST(sum(s.quantity) AS BIGINT) AS seller_units
+  FROM top t JOIN sales s USING (product_id) JOIN sales_staff e ON e.employee_id = s.salesperson_id
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, """ + hundredths("seller_units", "total_units") + """ AS h,
+         CAST(row_number() OVER (PARTITION BY product_id ORDER BY
+              CASE WHEN total_units <> 0 THEN seller_units / total_units END DESC NULLS LAST,
+              salesperson_id) AS INTEGER) AS seller_rank
+  FROM seller_units)"""
+
+TOP_SELLER_PER_PRODUCT_SQL = "WITH " + _SELLERS + """
+SELECT t.product_id, t.product_name, t.total_units, w.salesperson_id, w.seller_name, w.seller_units
+FROM top t JOIN (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seller_units DESC,
+                 salesperson_id) AS rn FROM seller_units) w ON w.product_id = t.product_id AND w.rn = 1"""
+
+SELLER_SHARE_RANKING_SQL = "WITH " + _SELLERS + """
+SELECT product_id, product_name, total_units, salesperson_id, seller_name, seller_units,
+       h / 100.0 AS share_pct, seller_rank FROM ranked"""
+
+SELLER_CONCENTRATION_SQL = "WITH " + _SELLERS + """
+SELECT product_id, product_name, total_units, salesperson_id, seller_name, seller_units,
+       """ + label("h") + """ AS share_label, h / 100.0 > 10 AS exceeds_threshold
+FROM ranked WHERE seller_rank = 1"""
+
+_REACH = _TOP5 + """,
+reach AS (
+  SELECT t.product_id, t.product_name,
+         (SELECT count(DISTINCT customer_id) FROM sales s WHERE s.product_id = t.product_id) AS unique_customers
+  FROM top t)"""
+
+PRODUCT_UNIQUE_CUSTOMERS_SQL = "WITH " + _REACH + "\nSELECT * FROM reach"
+
+CUSTOMER_REACH_SQL = "WITH " + _REACH + """,
+tot AS (SELECT count(DISTINCT customer_id) AS total_customers FROM sales),
+h AS (SELECT r.*, tot.total_customers, """ + hundredths("unique_customers", "total_customers") + """ AS h
+      FROM reach r, tot)
+SELECT product_id, product_name, unique_customers, total_customers, h / 100.0 AS reach_pct,
+       """ + label("h") + """ AS reach_label FROM h"""
+
+CATEGORY_SHARE_SQL = "WITH " + _TOP5 + """,
+sold AS (SELECT u.product_id, u.total_units, p.category_id FROM units u JOIN product_catalog p USING (product_id)),
+cat AS (SELECT category_id, CAST(sum(total_units) AS BIGINT) AS category_units FROM sold GROUP BY 1),
+r AS (SELECT t.product_id, t.product_name, t.total_units, c.category_name, cat.category_units,
+             """ + hundredths("t.total_units", "cat.category_units") + """ AS h,
+             CAST(1 + (SELECT count(*) FROM sold o WHERE o.category_id = s.category_id
+                       AND o.total_units > t.total_units) AS INTEGER) AS category_rank
+      FROM top t JOIN sold s USING (product_id) JOIN product_categories c ON c.category_id = s.category_id
+      JOIN cat ON cat.category_id = s.category_id)
+SELECT product_id, product_name, total_units, category_name, category_units, """ + label("h") + """ AS share_label,
+       category_rank FROM r"""
+
+_CANDIDATES = _UNITS + """,
+cand AS (SELECT u.product_id, p.product_name, p.category_id, c.category_name, u.total_units
+         FROM units u JOIN product_catalog p USING (product_id) JOIN product_categories c USING (category_id)),
+top10 AS (SELECT * FROM cand ORDER BY total_units DESC, product_id LIMIT 10),
+ranked AS (SELECT cand.*,
+                  CAST(rank() OVER (PARTITION BY category_id ORDER BY total_units DESC) AS INTEGER) AS category_rank,
+                  count(*) OVER (PARTITION BY category_id) AS products_in_category FROM cand)"""
+
+TOP_PRODUCTS_WITH_CATEGORY_SQL = "WITH " + _CANDIDATES + "\nSELECT * FROM top10"
+
+CATEGORY_PRODUCT_RANKING_SQL = "WITH " + _CANDIDATES + """
+SELECT product_id, product_name, category_id, category_name, category_rank, products_in_category
+FROM ranked WHERE category_id IN (SELECT category_id FROM top10)"""
+
+TOP_PRODUCTS_CATEGORY_RANK_SQL = "WITH " + _CANDIDATES + """
+SELECT t.*, r.category_rank, r.products_in_category FROM top10 t JOIN ranked r USING (product_id)"""
+
+SELLER_PRODUCT_UNITS_SQL = "WITH " + SALES + """
+SELECT product_id, salesperson_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS sales,
+       count(DISTINCT customer_id) AS customers
+FROM sales WHERE product_id IS NOT NULL AND salesperson_id IS NOT NULL GROUP BY 1, 2"""
