@@ -19,6 +19,8 @@ from salescope.functions.expressions import (day_of_week, day_type, hour_of_day,
                                              whole_years)
 from salescope.plans.outliers import outlier_flag
 from salescope.plans.pricing import priced_sales
+from salescope.plans.reference_sql import (FEATURES, LABELS, SALES, label_code_sql, one_hot_sql,
+                                           whole_years_sql)
 
 FEATURE_COLUMNS = [
     "sales_id", "product_id", "product_class", "resistant", "is_allergic", "category_id", "category_name",
@@ -198,3 +200,67 @@ def encode_model_table(features: DataFrame, levels: dict[str, list[str]], mappin
     wide = apply_label_codes(wide, mapping)
     wide = apply_target_encoding(wide, means)
     return wide.select(*model_columns(levels))
+
+
+# ------------------------------------------------------------- reference SQL
+
+EMPLOYEE_FEATURES_SQL = "WITH " + SALES + """
+SELECT s.sales_id, s.salesperson_id, st.gender,
+       """ + whole_years_sql("st.birth_date", "st.hire_date") + """ AS age_at_hire,
+       """ + whole_years_sql("st.hire_date", "s.sales_date") + """ AS experience_at_sale
+FROM sales s LEFT JOIN sales_staff st ON st.employee_id = s.salesperson_id"""
+
+EMPLOYEE_STATS_BY_GENDER_SQL = "WITH " + SALES + """,
+e AS (SELECT st.gender,
+             """ + whole_years_sql("st.birth_date", "st.hire_date") + """ AS a,
+             """ + whole_years_sql("st.hire_date", "s.sales_date") + """ AS x
+      FROM sales s LEFT JOIN sales_staff st ON st.employee_id = s.salesperson_id),
+g AS (SELECT gender, count(*) AS sales, sum(a) AS sa, count(a) AS na, sum(x) AS sx, count(x) AS nx
+      FROM e WHERE gender IS NOT NULL GROUP BY 1),
+r AS (SELECT *, floor(10.0 * sa / na) AS qa, 10 * sa - floor(10.0 * sa / na) * na AS ra,
+                floor(10.0 * sx / nx) AS qx, 10 * sx - floor(10.0 * sx / nx) * nx AS rx FROM g)
+SELECT gender, sales,
+       CASE WHEN na > 0 THEN (qa + CASE WHEN 2 * ra > na OR (2 * ra = na AND qa % 2 = 1) THEN 1 ELSE 0 END) / 10.0 END
+           AS mean_age_at_hire,
+       CASE WHEN nx > 0 THEN (qx + CASE WHEN 2 * rx > nx OR (2 * rx = nx AND qx % 2 = 1) THEN 1 ELSE 0 END) / 10.0 END
+           AS mean_experience_at_sale
+FROM r"""
+
+ENRICH_DIMENSIONS_SQL = "WITH " + SALES + """
+SELECT s.sales_id, s.product_id, p.product_class, p.resistant, p.is_allergic, p.category_id, c.category_name,
+       s.customer_id, a.city_id, ci.country_id
+FROM sales s LEFT JOIN product_catalog p ON p.product_id = s.product_id
+LEFT JOIN product_categories c ON c.category_id = p.category_id
+LEFT JOIN customer_accounts a ON a.customer_id = s.customer_id
+LEFT JOIN cities ci ON ci.city_id = a.city_id"""
+
+FEATURE_TABLE_SQL = "WITH " + FEATURES + "\nSELECT * FROM features"
+
+# Levels present in these tables; the Spark job discovers them from the data.
+_CLASS_LEVELS = ["High", "Low", "Medium"]
+_RESISTANT_LEVELS = ["Durable", "Unknown", "Weak"]
+
+ONE_HOT_ENCODE_SQL = "WITH " + FEATURES + "\nSELECT sales_id, " + one_hot_sql("product_class", _CLASS_LEVELS) \
+    + ", " + one_hot_sql("resistant", _RESISTANT_LEVELS) + " FROM features"
+
+LABEL_ENCODE_SQL = "WITH " + LABELS + "\nSELECT f.sales_id, " + ", ".join(
+    label_code_sql(c, "f") for c in ("gender", "day_type", "is_allergic")) + " FROM features f"
+
+LABEL_MAPPING_SQL = "WITH " + LABELS + "\nSELECT * FROM labels"
+
+TARGET_ENCODE_SQL = "WITH " + LABELS + """
+SELECT f.sales_id, f.category_name, m.category_name_target_encoded
+FROM features f LEFT JOIN category_means m ON m.category_name = f.category_name"""
+
+CATEGORY_REVENUE_PROFILE_SQL = "WITH " + FEATURES + """
+SELECT category_name, count(*) AS sales, CAST(avg(amount) AS DOUBLE) AS mean_amount
+FROM features WHERE category_name IS NOT NULL GROUP BY 1"""
+
+MODEL_DATASET_SQL = "WITH " + LABELS + """
+SELECT f.sales_id, f.product_id, """ + label_code_sql("is_allergic", "f") + """, f.category_id, f.category_name,
+       f.quantity, f.price, f.discount, f.amount, f.is_outlier, f.hour, f.day_of_week,
+       """ + label_code_sql("day_type", "f") + """, f.salesperson_id, """ + label_code_sql("gender", "f") + """,
+       f.age_at_hire, f.experience_at_sale, f.city_id, f.country_id,
+       """ + one_hot_sql("product_class", _CLASS_LEVELS) + ", " + one_hot_sql("resistant", _RESISTANT_LEVELS) + """,
+       m.category_name_target_encoded
+FROM features f LEFT JOIN category_means m ON m.category_name = f.category_name"""
