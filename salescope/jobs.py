@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from salescope.functions.expressions import AMOUNT_TYPE, whole_years
 from salescope.operators import profiling, quantiles
@@ -17,6 +18,7 @@ from salescope.plans import alerts, features, ingest, outliers, periods, pricing
 from salescope.session import new_work_dir
 from salescope.sources import sinks
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
+from salescope.streaming import alert_stream, ingest_stream, totals_stream
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> RetailTables:
@@ -471,3 +473,93 @@ def alert_log_append(spark: SparkSession, tables_dir: str, threshold: int = aler
     found = alerts.incremental_alerts(t.sales, batch, t.products, threshold)
     alerts.append_alerts(spark, found, log_path, "feed_seq", registered_at)
     return alerts.read_alert_log(spark, log_path)
+
+
+# --------------------------------------------------------------- streaming
+
+FEED_FILES = "sale_feed*.parquet"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
+                       files_per_trigger: int) -> str:
+    """Run the feed ingest stream until the landed files are processed; returns the
+    appended-sales folder."""
+    feed = ingest_stream.feed_stream(spark, feed_source or f"{t.tables_dir.rstrip('/')}/{FEED_FILES}",
+                                     files_per_trigger)
+    history = t.raw_sales.select("sales_id")
+    ingest_stream.await_all(ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints"))
+    return f"{out}/appended_sales"
+
+
+def _write_once(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` unless an earlier run already did; return the stored table."""
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
+def streaming_sale_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the landing feed into the sales table: quarantine bad lines, append each
+    new sale once. Rerunning with the same ``output_dir`` resumes from its checkpoint."""
+    t = _tables(spark, tables_dir)
+    out = output_dir or new_work_dir(spark, "streaming_sale_ingest")
+    appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    return _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).select(*SALES_COLUMNS)
+
+
+def streaming_alerts(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD,
+                     output_dir: str | None = None, feed_source: str | None = None,
+                     files_per_trigger: int = 1) -> DataFrame:
+    """Stream the feed and raise threshold alerts continuously, seeded with history."""
+    t = _tables(spark, tables_dir)
+    out = output_dir or new_work_dir(spark, "streaming_alerts")
+    appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    seeds = _write_once(alert_stream.alert_seeds(t.sales, t.products, threshold), f"{out}/alert_seeds")
+    if _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
+        return spark.createDataFrame([], alerts.ALERT_LOG_SCHEMA).select(*alerts.ALERT_COLUMNS)
+    # Each trigger takes every committed ingest batch, never part of one: the files of
+    # one batch are split by sale, not by feed order.
+    sales = ingest_stream.appended_stream(spark, appended)
+    ingest_stream.await_all([alert_stream.start_alert_stream(
+        sales, seeds, t.products, threshold, f"{out}/alerts", f"{out}/_checkpoints/alerts")])
+    return _read_or_empty(spark, f"{out}/alerts", alert_stream.ALERT_TABLE_SCHEMA).select(*alerts.ALERT_COLUMNS)
+
+
+def _streamed_totals(spark: SparkSession, tables_dir: str, name: str, output_dir: str | None,
+                     feed_source: str | None, files_per_trigger: int, aggregate, merge) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out = output_dir or new_work_dir(spark, name)
+    appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    seed_path, result = f"{out}/{name}_history", f"{out}/{name}"
+    seed = _write_once(aggregate(t, t.sales), seed_path)
+    _write_once(merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))), result)
+    if not _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
+        streamed = aggregate(t, ingest_stream.appended_stream(spark, appended))
+        ingest_stream.await_all([totals_stream.start_merged_totals(
+            streamed, seed_path, merge, result, f"{out}/_checkpoints/{name}")])
+    return spark.read.parquet(result)
+
+
+def streaming_product_units(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Running units, sale count and last sale time per product over history plus the feed."""
+    return _streamed_totals(spark, tables_dir, "product_units", output_dir, feed_source, files_per_trigger,
+                            lambda t, s: totals_stream.product_units(s), totals_stream.merge_product_units)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Revenue per calendar day over history plus the feed; late sales land in their own day."""
+    return _streamed_totals(spark, tables_dir, "daily_revenue", output_dir, feed_source, files_per_trigger,
+                            lambda t, s: totals_stream.daily_amounts(s, t.products), totals_stream.merge_daily)
