@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from salescope.functions.expressions import AMOUNT_TYPE, whole_years
 from salescope.operators import profiling, quantiles
 from salescope.plans import alerts, features, ingest, outliers, periods, pricing, rankings
-from salescope.session import new_work_dir
+from salescope.session import new_work_dir, stage
 from salescope.sources import sinks
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
 from salescope.streaming import alert_stream, ingest_stream, totals_stream
@@ -453,7 +453,7 @@ def incremental_alerts(spark: SparkSession, tables_dir: str, threshold: int = al
     out = output_dir or new_work_dir(spark, "incremental_alerts")
     log_path, appended = f"{out}/alert_log", f"{out}/appended_sales"
     history = ingest.read_sales(spark, [t.path("retail_sales"), appended]).dropDuplicates(["sales_id"])
-    batch = ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), history).checkpoint()
+    batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), history), "feed_batch")
     prior = alerts.threshold_crossings(history, t.products, threshold)
     found = alerts.incremental_alerts(history, batch, t.products, threshold, prior=prior)
     written = alerts.append_alerts(spark, found, log_path, "feed_seq")

@@ -8,11 +8,18 @@ approximate quantiles, and running counts are computed per range in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.session import stage as stage_table
+
+
+# Most distinct values ranked in one task by ``exact_quantiles``.
+RANGE_VALUES = 1 << 20
+
 
 def _check_probs(probs: Sequence[float]) -> list[float]:
     probs = [float(p) for p in probs]
@@ -25,7 +32,8 @@ def _check_probs(probs: Sequence[float]) -> list[float]:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
-                    ranges: int = 32, accuracy: int = 10_000) -> DataFrame:
+                    ranges: int | None = None, accuracy: int = 10_000, weight: str | None = None,
+                    stage: bool = True) -> DataFrame:
     """Quantiles with linear interpolation between order statistics.
 
     For n non-null values a_0 <= ... <= a_(n-1) and h = p (n - 1), the quantile is
@@ -34,16 +42,30 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     there is no value; with keys, one row per group and probability.
 
     ``ranges`` splits each group's distinct values into that many value ranges so the
-    running counts are computed in parallel; the split only affects speed.
+    running counts are computed in parallel; the split only affects speed. By
+    default it is chosen from the largest group so that no range holds more than
+    ``RANGE_VALUES`` distinct values. With
+    ``weight``, each input row stands for that many copies of its value (an input
+    already counted per value).
+
+    With ``stage`` the per-value counts, which every later step reads, are written
+    once as a table in the shared checkpoint folder: the input is read once
+    and the rest of the work runs on the (much smaller) table of distinct values.
     """
     probs = _check_probs(probs)
     keys = list(keys)
     group = keys or ["_all"]
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value) \
-        .agg(F.count(F.lit(1)).alias("_c"))
+    copies = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(copies.alias("_c")) \
+        .where(F.col("_c") > 0)
+    if stage:
+        counted = stage_table(counted, "value_counts")
     if not keys:
         counted = counted.withColumn("_all", F.lit(0))
 
+    if ranges is None:
+        largest = counted.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        ranges = max(1, math.ceil(largest / RANGE_VALUES))
     if ranges > 1:
         cuts = counted.groupBy(*group).agg(
             F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("_cuts"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.quantiles import exact_quantiles
+from salescope.session import stage
 from salescope.plans.reference_sql import PRICED
 
 
@@ -64,9 +65,12 @@ def outlier_box_stats(flagged: DataFrame) -> DataFrame:
 
     Per ``is_outlier`` group: n, quartiles and median (exact), iqr, the whiskers at
     the furthest amounts within 1.5 IQR of the quartiles, and the count beyond them.
+    The flagged sales are first counted per (group, amount); quartiles, whiskers and
+    counts all read that small table, which Spark computes once.
     """
-    values = flagged.where(F.col("amount").isNotNull())
-    q = exact_quantiles(values, "amount", [0.25, 0.5, 0.75], keys=["is_outlier"])
+    counted = stage(flagged.where(F.col("amount").isNotNull()).groupBy("is_outlier", "amount")
+                    .agg(F.count(F.lit(1)).alias("_w")), "amount_counts")
+    q = exact_quantiles(counted, "amount", [0.25, 0.5, 0.75], keys=["is_outlier"], weight="_w", stage=False)
 
     def pick(p):
         return F.max(F.when(F.col("prob") == p, F.col("quantile")))
@@ -77,15 +81,16 @@ def outlier_box_stats(flagged: DataFrame) -> DataFrame:
         .withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr")) \
         .withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr"))
     x = F.col("amount").cast("double")
-    fences = values.join(F.broadcast(stats.select("is_outlier", "_lo", "_hi")), "is_outlier") \
+    outside = (x < F.col("_lo")) | (x > F.col("_hi"))
+    fences = counted.join(F.broadcast(stats.select("is_outlier", "_lo", "_hi")), "is_outlier") \
         .groupBy("is_outlier").agg(
-            F.count(F.lit(1)).alias("n"),
+            F.sum("_w").alias("n"),
             F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
             F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
-            F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("beyond"))
+            F.coalesce(F.sum(F.when(outside, F.col("_w"))), F.lit(0)).cast("long").alias("beyond"))
     return stats.join(fences, "is_outlier").select(
-        F.col("is_outlier").cast("int").alias("is_outlier"), "n", "q1", "median", "q3",
-        "lower_whisker", "upper_whisker", "beyond")
+        F.col("is_outlier").cast("int").alias("is_outlier"), F.col("n").cast("long").alias("n"), "q1", "median",
+        "q3", "lower_whisker", "upper_whisker", "beyond")
 
 
 # ------------------------------------------------------------- reference SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-less timestamps, adaptive
 # execution for runtime broadcast and skew handling, ANSI errors left on.
@@ -59,3 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/salescope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return the
+    stored table.
+
+    Used to pin a result that later steps read several times (or that must not
+    change once written elsewhere): it cuts the lineage in one job, where an eager
+    RDD checkpoint of an uncached input computes it twice.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/salescope/staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

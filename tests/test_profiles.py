@@ -61,3 +61,27 @@ def test_histogram_edges(spark):
     assert [(r.lower, r.upper, r.rows) for r in rows] == [(2.5, 3.0, 0), (3.0, 3.5, 2)]
     empty = spark.createDataFrame([(None,)], "x double")
     assert equal_width_histogram(empty, "x", 3).count() == 0
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_exact_quantiles_any_range_split(spark, ranges):
+    from salescope.operators.quantiles import exact_quantiles
+    from tests.conftest import assert_rows_equal
+    # Made-up values with ties, a NULL and a heavy repeated value.
+    rows = [(float(v),) for v in [5, 1, 1, 2, 9, 9, 9, 9, 3, 100, -4, 2.5]] + [(None,)] + [(7.0,)] * 40
+    df = spark.createDataFrame(rows, "x double")
+    got = exact_quantiles(df, "x", [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0], ranges=ranges).collect()
+    _, expected = duck_rows(
+        "SELECT unnest([0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]), unnest(quantile_cont(x, "
+        "[0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0])) FROM (SELECT unnest(CAST([" +
+        ",".join("NULL" if r[0] is None else repr(r[0]) for r in rows) + "] AS DOUBLE[])) AS x)",
+        "/nonexistent")
+    assert_rows_equal([tuple(r) for r in got], expected)
+
+
+def test_exact_quantiles_grouped_split(spark):
+    from salescope.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([(k, float(v)) for k in (0, 1) for v in range(k, 200, 3)], "k int, x double")
+    one = {(r.k, r.prob): r.quantile for r in exact_quantiles(df, "x", [0.1, 0.5, 0.9], ["k"], ranges=1).collect()}
+    many = {(r.k, r.prob): r.quantile for r in exact_quantiles(df, "x", [0.1, 0.5, 0.9], ["k"], ranges=5).collect()}
+    assert one == many and len(one) == 6
