@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from salescope.functions.expressions import AMOUNT_TYPE, whole_years
 from salescope.operators import profiling, quantiles
-from salescope.plans import alerts, features, ingest, outliers, periods, pricing, rankings
+from salescope.plans import alerts, breakdowns, features, ingest, outliers, periods, pricing, rankings
 from salescope.session import new_work_dir, stage
 from salescope.sources import sinks
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
@@ -563,3 +563,24 @@ def streaming_daily_revenue(spark: SparkSession, tables_dir: str, output_dir: st
     """Revenue per calendar day over history plus the feed; late sales land in their own day."""
     return _streamed_totals(spark, tables_dir, "daily_revenue", output_dir, feed_source, files_per_trigger,
                             lambda t, s: totals_stream.daily_amounts(s, t.products), totals_stream.merge_daily)
+
+
+# ------------------------------------------------------- more breakdowns
+
+def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.weekday_hour_revenue(_priced(_tables(spark, tables_dir)))
+
+
+def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.revenue_by_city(_priced(t), t.customers, t.cities)
+
+
+def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.return_rate_by_product(t.sales, t.products)
+
+
+def seller_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.seller_revenue_ranking(_priced(t), t.employees)
