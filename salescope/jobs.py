@@ -429,9 +429,18 @@ def clustered_sales_layout(spark: SparkSession, tables_dir: str, buckets: int =
 
 # ------------------------------------------------------------------ alerts
 
+ALERT_COLUMNS_READ = ["sales_id", "product_id", "quantity", "sales_date"]
+
+
+def _history_events(t: RetailTables) -> DataFrame:
+    """The deduplicated history pruned to the columns the alert rule reads, staged once:
+    the crossing search reads it several times."""
+    return stage(t.sales.select(*ALERT_COLUMNS_READ), "alert_history")
+
+
 def threshold_crossings(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return alerts.threshold_crossings(t.sales, t.products, threshold)
+    return alerts.threshold_crossings(_history_events(t), t.products, threshold)
 
 
 def _feed_batch(t: RetailTables) -> DataFrame:
@@ -452,8 +461,10 @@ def incremental_alerts(spark: SparkSession, tables_dir: str, threshold: int = al
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "incremental_alerts")
     log_path, appended = f"{out}/alert_log", f"{out}/appended_sales"
-    history = ingest.read_sales(spark, [t.path("retail_sales"), appended]).dropDuplicates(["sales_id"])
-    batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), history), "feed_batch")
+    stored = ingest.read_sales(spark, [t.path("retail_sales"), appended])
+    # Whether a sale is stored needs no deduplication; the replay below does.
+    batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), stored), "feed_batch")
+    history = stage(stored.dropDuplicates(["sales_id"]).select(*ALERT_COLUMNS_READ), "alert_history")
     prior = alerts.threshold_crossings(history, t.products, threshold)
     found = alerts.incremental_alerts(history, batch, t.products, threshold, prior=prior)
     written = alerts.append_alerts(spark, found, log_path, "feed_seq")
@@ -467,10 +478,12 @@ def alert_log_append(spark: SparkSession, tables_dir: str, threshold: int = aler
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "alert_log")
     log_path = f"{out}/alert_log"
-    history_alerts = alerts.threshold_crossings(t.sales, t.products, threshold)
+    history = _history_events(t)
+    history_alerts = alerts.threshold_crossings(history, t.products, threshold)
     alerts.append_alerts(spark, history_alerts, log_path, "sales_id", registered_at)
     batch = _feed_batch(t)
-    found = alerts.incremental_alerts(t.sales, batch, t.products, threshold)
+    found = alerts.incremental_alerts(history, batch, t.products, threshold,
+                                      prior=alerts.read_alert_log(spark, log_path))
     alerts.append_alerts(spark, found, log_path, "feed_seq", registered_at)
     return alerts.read_alert_log(spark, log_path)
 
@@ -498,13 +511,12 @@ def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_sour
     return f"{out}/appended_sales"
 
 
-def _write_once(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` unless an earlier run already did; return the stored table."""
-    spark = df.sparkSession
+def _write_once(spark: SparkSession, build, path: str) -> DataFrame:
+    """Store ``build()`` at ``path`` unless an earlier run already did; return the stored table."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        df.write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
 
@@ -525,7 +537,8 @@ def streaming_alerts(spark: SparkSession, tables_dir: str, threshold: int = aler
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "streaming_alerts")
     appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
-    seeds = _write_once(alert_stream.alert_seeds(t.sales, t.products, threshold), f"{out}/alert_seeds")
+    seeds = _write_once(spark, lambda: alert_stream.alert_seeds(_history_events(t), t.products, threshold),
+                        f"{out}/alert_seeds")
     if _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
         return spark.createDataFrame([], alerts.ALERT_LOG_SCHEMA).select(*alerts.ALERT_COLUMNS)
     # Each trigger takes every committed ingest batch, never part of one: the files of
@@ -542,8 +555,9 @@ def _streamed_totals(spark: SparkSession, tables_dir: str, name: str, output_dir
     out = output_dir or new_work_dir(spark, name)
     appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
     seed_path, result = f"{out}/{name}_history", f"{out}/{name}"
-    seed = _write_once(aggregate(t, t.sales), seed_path)
-    _write_once(merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))), result)
+    seed = _write_once(spark, lambda: aggregate(t, t.sales), seed_path)
+    _write_once(spark, lambda: merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))),
+                result)
     if not _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
         streamed = aggregate(t, ingest_stream.appended_stream(spark, appended))
         ingest_stream.await_all([totals_stream.start_merged_totals(

@@ -17,6 +17,7 @@ from salescope.functions.expressions import (full_name, hundredths_label, hundre
                                              percent_hundredths)
 from salescope.operators.windows import first_per_group
 from salescope.plans.reference_sql import SALES, hundredths, label
+from salescope.session import stage
 
 # Above this many rows a top-k result is left to the adaptive planner instead of
 # being broadcast explicitly.
@@ -212,10 +213,11 @@ def ranking_report(sales: DataFrame, products: DataFrame, categories: DataFrame,
 
     Combines the leading seller and whether their share passes ``threshold_pct``,
     the customer reach, and the category share and rank. The sales are staged once
-    (deduplicated and pruned to five columns) and every part reads that staged
-    result, so Spark reuses one exchange for the shared scans.
+    (deduplicated, pruned to the four columns the reports read, written as a table
+    in the checkpoint folder) and every part reads that staged result instead of
+    deduplicating the fact again.
     """
-    staged = sales.select("sales_id", "product_id", "salesperson_id", "customer_id", "quantity")
+    staged = stage(sales.select("product_id", "salesperson_id", "customer_id", "quantity"), "ranking_sales")
     sellers = seller_concentration(staged, products, employees, k, threshold_pct).select(
         "product_id", "salesperson_id", "seller_name", "seller_units",
         F.col("share_label").alias("seller_share_label"), "exceeds_threshold")
