@@ -124,3 +124,14 @@ def test_feed_validation_reasons(spark):
                       6: "bad_product_id", 7: "bad_quantity", 8: "bad_sales_date", 9: None}
     first = ingest.first_valid_lines(ingest.parse_feed(feed)).collect()
     assert [(r.sales_id, r.feed_seq, r.quantity, r.transaction_number) for r in first] == [(10, 1, 4, "T1")]
+
+
+def test_clustered_layout_groups_without_shuffle(spark, work_dir):
+    from pyspark.sql import functions as F
+    d = data_dir("sf0.01")
+    stored = jobs.clustered_sales_layout(spark, d, buckets=8, output_dir=work_dir)
+    for keys in (["product_id"], ["product_id", "salesperson_id"]):
+        agg = stored.groupBy(*keys).agg(F.sum("quantity"))
+        plan = agg._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+    assert stored.count() == jobs.dedupe_sales(spark, d).count()
