@@ -14,7 +14,7 @@ __all__ = [
     "int_div", "floor_div", "full_name", "percent_hundredths", "hundredths_to_pct",
     "hundredths_label", "round_half_even_ratio", "line_amount", "relative_gap",
     "parse_timestamp", "hour_of_day", "day_of_week", "day_type", "calendar_day",
-    "whole_years", "hour_label", "dollar_label", "AMOUNT_TYPE",
+    "whole_years", "day_label", "hour_label", "dollar_label", "AMOUNT_TYPE",
 ]
 
 # Exact type of quantity * price * (1 - discount): scale 0 + 4 + 2.
@@ -142,6 +142,11 @@ def whole_years(start, end) -> Column:
     return floor_div(days * 4, F.lit(1461))
 
 
+def day_label(day) -> Column:
+    """A date as ``2018-03-28``."""
+    return F.date_format(_col(day), "yyyy-MM-dd")
+
+
 def hour_label(hour) -> Column:
     """16 -> '16:00', 9 -> '09:00'."""
     return F.concat(F.lpad(_col(hour).cast("string"), 2, "0"), F.lit(":00"))

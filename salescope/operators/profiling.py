@@ -81,6 +81,15 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
+def share_of_total(df: DataFrame, key: str, value: str, name: str = "share_pct") -> DataFrame:
+    """Each group's total of ``value`` and its percentage of the grand total (a double;
+    NULL when the grand total is 0). The grand total is a scalar subquery."""
+    totals = df.groupBy(key).agg(F.sum(value).alias(value))
+    grand = df.select(F.sum(value)).scalar()
+    return totals.select(key, value, F.when(grand != 0, F.col(value).cast("double") * 100.0
+                                            / grand.cast("double")).alias(name))
+
+
 def group_stability(df: DataFrame, key: str, value: str) -> DataFrame:
     """How steady a measurement is per group.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.expressions import (AMOUNT_TYPE, day_of_week, day_type, dollar_label,
                                              hour_label, hour_of_day, line_amount, relative_gap)
+from salescope.operators.selection import argmax_first, top_k
 from salescope.plans.reference_sql import PRICED
 from salescope.sources.tables import SALES_COLUMNS
 
@@ -38,15 +39,15 @@ def revenue_by_hour(priced: DataFrame) -> DataFrame:
 
 def peak_hour(priced: DataFrame) -> DataFrame:
     """The hour with most revenue (earliest on a tie) and its label, such as 16:00."""
-    best = revenue_by_hour(priced).orderBy(F.desc("revenue"), F.asc("hour")).limit(1)
+    best = argmax_first(revenue_by_hour(priced), "revenue", ["hour"])
     return best.select("hour", hour_label("hour").alias("hour_label"), "revenue")
 
 
 def top_hours(priced: DataFrame, k: int = 5) -> DataFrame:
     """The k hours with most revenue, numbered 1..k (earlier hour first on ties)."""
-    order = [F.desc("revenue"), F.asc("hour")]
-    best = revenue_by_hour(priced).orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "hour", "revenue")
+    best = top_k(revenue_by_hour(priced), "revenue", k, ["hour"])
+    order = Window.orderBy(F.desc("revenue"), F.asc("hour"))
+    return best.select(F.row_number().over(order).alias("position"), "hour", "revenue")
 
 
 def revenue_by_day_type(priced: DataFrame) -> DataFrame:
