@@ -1,7 +1,8 @@
 """Jobs over a folder of retail Parquet tables.
 
-Each job takes a ``SparkSession`` and the folder holding the tables and returns a
-DataFrame; jobs that must store something (exports, logs, streams) write under a
+Each job takes a ``SparkSession`` and the folder holding the tables (or a
+``RetailTables`` describing it, for example one whose sales are already
+deduplicated) and returns a DataFrame; jobs that must store something (exports, logs, streams) write under a
 fresh folder of the session's ``spark.checkpoint.dir`` and return what they wrote,
 read back. Parameters keep the defaults of the original analyses.
 """
@@ -21,8 +22,9 @@ from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
 from salescope.streaming import alert_stream, ingest_stream, totals_stream
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> RetailTables:
-    return RetailTables(spark, tables_dir)
+def _tables(spark: SparkSession, tables_dir) -> RetailTables:
+    """``tables_dir`` is a folder path or an already configured ``RetailTables``."""
+    return tables_dir if isinstance(tables_dir, RetailTables) else RetailTables(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- rankings
@@ -433,9 +435,11 @@ ALERT_COLUMNS_READ = ["sales_id", "product_id", "quantity", "sales_date"]
 
 
 def _history_events(t: RetailTables) -> DataFrame:
-    """The deduplicated history pruned to the columns the alert rule reads, staged once:
-    the crossing search reads it several times."""
-    return stage(t.sales.select(*ALERT_COLUMNS_READ), "alert_history")
+    """The deduplicated history pruned to the columns the alert rule reads. The
+    crossing search reads it several times, so a history that still needs
+    deduplication is deduplicated once and staged; a clean one is just scanned."""
+    events = t.sales.select(*ALERT_COLUMNS_READ)
+    return events if t.sales_unique else stage(events, "alert_history")
 
 
 def threshold_crossings(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD) -> DataFrame:

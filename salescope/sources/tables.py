@@ -116,10 +116,16 @@ def dedupe_sales(raw_sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetailTables:
-    """The star schema of one folder, read lazily."""
+    """The star schema of one folder, read lazily.
+
+    Set ``sales_unique`` when ``retail_sales`` already holds one row per sales_id
+    (for example the output of the deduplication job): jobs then skip their own
+    deduplication shuffle.
+    """
 
     spark: SparkSession
     tables_dir: str
+    sales_unique: bool = False
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -131,7 +137,7 @@ class RetailTables:
     @property
     def sales(self) -> DataFrame:
         """Sales history with one row per sales_id."""
-        return dedupe_sales(self.raw_sales)
+        return self.raw_sales if self.sales_unique else dedupe_sales(self.raw_sales)
 
     @property
     def feed(self) -> DataFrame:
