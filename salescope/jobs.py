@@ -2,9 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder holding the tables (or a
 ``RetailTables`` describing it, for example one whose sales are already
-deduplicated) and returns a DataFrame; jobs that must store something (exports, logs, streams) write under a
-fresh folder of the session's ``spark.checkpoint.dir`` and return what they wrote,
-read back. Parameters keep the defaults of the original analyses.
+deduplicated) and returns a DataFrame. Jobs that must store something (exports,
+logs, streams) write under a fresh folder of the session's ``spark.checkpoint.dir``
+unless given ``output_dir``, and return what they wrote, read back. Parameters keep
+the defaults of the original analyses.
 """
 
 from __future__ import annotations
@@ -22,69 +23,69 @@ from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
 from salescope.streaming import alert_stream, ingest_stream, totals_stream
 
 
-def _tables(spark: SparkSession, tables_dir) -> RetailTables:
+def _tables(spark: SparkSession, tables_dir: str | RetailTables) -> RetailTables:
     """``tables_dir`` is a folder path or an already configured ``RetailTables``."""
     return tables_dir if isinstance(tables_dir, RetailTables) else RetailTables(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- rankings
 
-def top_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_products(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.top_products(t.sales, t.products, k)
 
 
-def top_seller_per_product(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_seller_per_product(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.top_seller_per_product(t.sales, t.products, t.employees, k)
 
 
-def seller_share_ranking(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def seller_share_ranking(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.seller_share_ranking(t.sales, t.products, t.employees, k)
 
 
-def seller_concentration(spark: SparkSession, tables_dir: str, k: int = 5,
+def seller_concentration(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5,
                          threshold_pct: float = 10.0) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.seller_concentration(t.sales, t.products, t.employees, k, threshold_pct)
 
 
-def product_unique_customers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def product_unique_customers(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.product_unique_customers(t.sales, t.products, k)
 
 
-def customer_reach(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def customer_reach(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.customer_reach(t.sales, t.products, k)
 
 
-def category_share(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def category_share(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.category_share(t.sales, t.products, t.categories, k)
 
 
-def top_products_with_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_products_with_category(spark: SparkSession, tables_dir: str | RetailTables, k: int = 10) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.top_products_with_category(t.sales, t.products, t.categories, k)
 
 
-def category_product_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def category_product_ranking(spark: SparkSession, tables_dir: str | RetailTables, k: int = 10) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.category_product_ranking(t.sales, t.products, t.categories, k)
 
 
-def top_products_category_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_products_category_rank(spark: SparkSession, tables_dir: str | RetailTables, k: int = 10) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.top_products_category_rank(t.sales, t.products, t.categories, k)
 
 
-def seller_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seller_product_units(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return rankings.seller_product_units(_tables(spark, tables_dir).sales)
 
 
-def ranking_report(spark: SparkSession, tables_dir: str, k: int = 5, threshold_pct: float = 10.0) -> DataFrame:
+def ranking_report(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5, threshold_pct: float = 10.0) -> DataFrame:
     t = _tables(spark, tables_dir)
     return rankings.ranking_report(t.sales, t.products, t.categories, t.employees, k, threshold_pct)
 
@@ -95,7 +96,7 @@ def _priced(t: RetailTables) -> DataFrame:
     return pricing.priced_sales(t.sales, t.products)
 
 
-def priced_sales(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def priced_sales(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """Price every sale, export the result as headed CSV (overwriting) and return the
     export read back with its declared schema."""
     t = _tables(spark, tables_dir)
@@ -104,45 +105,45 @@ def priced_sales(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return periods.read_priced_export(spark, path)
 
 
-def revenue_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_hour(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.revenue_by_hour(_priced(_tables(spark, tables_dir)))
 
 
-def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_hour(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.peak_hour(_priced(_tables(spark, tables_dir)))
 
 
-def top_hours(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_hours(spark: SparkSession, tables_dir: str | RetailTables, k: int = 5) -> DataFrame:
     return pricing.top_hours(_priced(_tables(spark, tables_dir)), k)
 
 
-def revenue_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_day_type(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.revenue_by_day_type(_priced(_tables(spark, tables_dir)))
 
 
-def weekday_weekend_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_weekend_gap(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.weekday_weekend_gap(_priced(_tables(spark, tables_dir)))
 
 
-def revenue_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_weekday(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.revenue_by_weekday(_priced(_tables(spark, tables_dir)))
 
 
-def day_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def day_type_share(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.day_type_share(_priced(_tables(spark, tables_dir)))
 
 
-def revenue_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_report_labels(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return pricing.revenue_report_labels(_priced(_tables(spark, tables_dir)))
 
 
 # ------------------------------------------------------------ best period
 
-def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _daily(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return periods.daily_revenue(_priced(_tables(spark, tables_dir)))
 
 
-def daily_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_revenue(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """The daily series read from the priced-sales export, as the period analysis
     consumes it: declared schema, strict date parsing."""
     t = _tables(spark, tables_dir)
@@ -151,82 +152,82 @@ def daily_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return periods.daily_revenue(periods.read_priced_export(spark, path))
 
 
-def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def series_coverage(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return periods.series_coverage(_daily(spark, tables_dir))
 
 
-def best_period(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def best_period(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5) -> DataFrame:
     return periods.best_period(_daily(spark, tables_dir), n)
 
 
-def best_period_breakdown(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def best_period_breakdown(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5) -> DataFrame:
     return periods.best_period_breakdown(_daily(spark, tables_dir), n)
 
 
-def best_period_cumulative(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def best_period_cumulative(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5) -> DataFrame:
     return periods.best_period_cumulative(_daily(spark, tables_dir), n)
 
 
-def best_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def best_day(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return periods.best_day(_daily(spark, tables_dir))
 
 
-def period_reconciliation(spark: SparkSession, tables_dir: str, n: int = 5, tolerance: float = 0.01) -> DataFrame:
+def period_reconciliation(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5, tolerance: float = 0.01) -> DataFrame:
     return periods.period_reconciliation(_daily(spark, tables_dir), n, tolerance)
 
 
-def rolling_revenue(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def rolling_revenue(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5) -> DataFrame:
     return periods.rolling_revenue(_daily(spark, tables_dir), n)
 
 
-def cumulative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cumulative_revenue(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return periods.cumulative_revenue(_daily(spark, tables_dir))
 
 
-def group_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_stability(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return periods.weekday_stability(_daily(spark, tables_dir))
 
 
-def best_period_sweep(spark: SparkSession, tables_dir: str, max_n: int = 14) -> DataFrame:
+def best_period_sweep(spark: SparkSession, tables_dir: str | RetailTables, max_n: int = 14) -> DataFrame:
     return periods.best_period_sweep(_daily(spark, tables_dir), max_n)
 
 
 # ------------------------------------------------------ outliers, profiles
 
-def iqr_bounds(spark: SparkSession, tables_dir: str, factor: float = 1.5) -> DataFrame:
+def iqr_bounds(spark: SparkSession, tables_dir: str | RetailTables, factor: float = 1.5) -> DataFrame:
     return outliers.iqr_bounds(_priced(_tables(spark, tables_dir)), factor)
 
 
-def flag_outliers(spark: SparkSession, tables_dir: str, factor: float = 1.5) -> DataFrame:
+def flag_outliers(spark: SparkSession, tables_dir: str | RetailTables, factor: float = 1.5) -> DataFrame:
     return outliers.flag_outliers(_priced(_tables(spark, tables_dir)), factor)
 
 
-def outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outlier_summary(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return outliers.outlier_summary(flag_outliers(spark, tables_dir))
 
 
-def outlier_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def outlier_sample(spark: SparkSession, tables_dir: str | RetailTables, n: int = 5) -> DataFrame:
     priced = _priced(_tables(spark, tables_dir))
     return outliers.outlier_sample(outliers.flag_outliers(priced), priced, n)
 
 
-def outlier_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outlier_box_stats(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return outliers.outlier_box_stats(flag_outliers(spark, tables_dir))
 
 
-def exact_quantiles(spark: SparkSession, tables_dir: str,
+def exact_quantiles(spark: SparkSession, tables_dir: str | RetailTables,
                     probs: tuple[float, ...] = (0.05, 0.25, 0.5, 0.75, 0.95)) -> DataFrame:
     return quantiles.exact_quantiles(_priced(_tables(spark, tables_dir)), "amount", probs)
 
 
-def approx_amount_quantiles(spark: SparkSession, tables_dir: str,
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str | RetailTables,
                             probs: tuple[float, ...] = (0.05, 0.25, 0.5, 0.75, 0.95),
                             accuracy: int = 10_000) -> DataFrame:
     q = quantiles.approx_quantiles(_priced(_tables(spark, tables_dir)), "amount", probs, accuracy)
     return q.select("prob", F.col("quantile").cast(AMOUNT_TYPE).alias("amount_quantile"))
 
 
-def approx_unique_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_unique_customers(spark: SparkSession, tables_dir: str | RetailTables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per sold catalogue product (HyperLogLog++ sketches,
     relative standard deviation ``rsd``), with the exact sale count."""
     t = _tables(spark, tables_dir)
@@ -236,23 +237,21 @@ def approx_unique_customers(spark: SparkSession, tables_dir: str, rsd: float = 0
     return per_product.join(t.products.select("product_id"), "product_id", "left_semi")
 
 
-def amount_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+def amount_histogram(spark: SparkSession, tables_dir: str | RetailTables, bins: int = 50) -> DataFrame:
     return profiling.equal_width_histogram(_priced(_tables(spark, tables_dir)), "amount", bins)
 
 
-def tenure_histogram(spark: SparkSession, tables_dir: str, bins: int = 15) -> DataFrame:
+def tenure_histogram(spark: SparkSession, tables_dir: str | RetailTables, bins: int = 15) -> DataFrame:
     t = _tables(spark, tables_dir)
     emp = features.employee_features(t.sales, t.employees)
-    parts = [profiling.equal_width_histogram(emp, c, bins).select(F.lit(c).alias("column_name"), "*")
-             for c in ("age_at_hire", "experience_at_sale")]
-    return parts[0].unionByName(parts[1])
+    return profiling.equal_width_histograms(emp, ["age_at_hire", "experience_at_sale"], bins)
 
 
-def table_profile(spark: SparkSession, tables_dir: str, table: str = "retail_sales") -> DataFrame:
+def table_profile(spark: SparkSession, tables_dir: str | RetailTables, table: str = "retail_sales") -> DataFrame:
     return profiling.table_profile(_tables(spark, tables_dir).raw(table))
 
 
-def zero_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zero_value_audit(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     """How much of the stored sale total is zero or missing."""
     sales = _tables(spark, tables_dir).sales
     counts = sales.agg(F.count(F.lit(1)).alias("sales"),
@@ -263,19 +262,19 @@ def zero_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                          .alias("zero_pct"))
 
 
-def value_counts(spark: SparkSession, tables_dir: str, table: str = "retail_sales",
+def value_counts(spark: SparkSession, tables_dir: str | RetailTables, table: str = "retail_sales",
                  column: str = "total_price") -> DataFrame:
     t = _tables(spark, tables_dir)
     df = t.sales if table == "retail_sales" else t.raw(table)
     return profiling.value_counts(df, column)
 
 
-def distinct_values(spark: SparkSession, tables_dir: str,
+def distinct_values(spark: SparkSession, tables_dir: str | RetailTables,
                     columns: tuple[str, ...] = ("product_class", "resistant", "is_allergic")) -> DataFrame:
     return profiling.level_counts(_tables(spark, tables_dir).products, columns, "products")
 
 
-def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     """Summary statistics of price (per product), amount and the two tenure columns
     (per sale). The three per-sale measures share one pass over the fact."""
     t = _tables(spark, tables_dir)
@@ -285,15 +284,11 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("amount",
                 whole_years("birth_date", "hire_date").alias("age_at_hire"),
                 whole_years("hire_date", "sales_date").alias("experience_at_sale"))
-    parts = [profiling.numeric_stats(t.products, "price", "price")] + [
-        profiling.numeric_stats(per_sale, c, c) for c in ("amount", "age_at_hire", "experience_at_sale")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profiling.numeric_stats(t.products, ["price"]).unionByName(
+        profiling.numeric_stats(per_sale, ["amount", "age_at_hire", "experience_at_sale"]))
 
 
-def orphan_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     """Sales whose product, seller or customer key is NULL or has no dimension row.
 
     Each key is first counted per value (map-side partial aggregation), and only
@@ -327,45 +322,45 @@ def _features(t: RetailTables) -> DataFrame:
     return features.feature_table(t.sales, t.products, t.categories, t.employees, t.customers, t.cities)
 
 
-def employee_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def employee_features(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return features.employee_features(t.sales, t.employees)
 
 
-def employee_stats_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+def employee_stats_by_gender(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.employee_stats_by_gender(employee_features(spark, tables_dir))
 
 
-def enrich_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_dimensions(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return features.enrich_dimensions(t.sales, t.products, t.categories, t.customers, t.cities)
 
 
-def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return _features(_tables(spark, tables_dir))
 
 
-def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.one_hot_encode(_features(_tables(spark, tables_dir)))
 
 
-def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.label_encode(_features(_tables(spark, tables_dir)))
 
 
-def label_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_mapping(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.label_mapping(_features(_tables(spark, tables_dir)))
 
 
-def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.target_encode(_features(_tables(spark, tables_dir)))
 
 
-def category_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_revenue_profile(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return features.category_revenue_profile(_features(_tables(spark, tables_dir)))
 
 
-def model_dataset(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_dataset(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """The whole feature job: build the feature table once (stored as Parquet so the
     fits read only the columns they need), fit label codes, category means and the
     one-hot vocabulary on it, store the fitted tables, and export the encoded
@@ -387,7 +382,7 @@ def model_dataset(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 # --------------------------------------------------- ingest and the layout
 
-def ingest_sale_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_sale_feed(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """Parse the feed, store valid typed sales and the quarantine, return the sales."""
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "ingest_sale_feed")
@@ -397,11 +392,11 @@ def ingest_sale_feed(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/feed_sales")
 
 
-def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_quality_report(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return ingest.feed_quality_report(_tables(spark, tables_dir).feed)
 
 
-def append_new_sales(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_new_sales(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """Validate the feed and append its new sales to the sales table, whose history
     part is ``retail_sales`` and whose appended part lives under ``output_dir``."""
     t = _tables(spark, tables_dir)
@@ -413,14 +408,14 @@ def append_new_sales(spark: SparkSession, tables_dir: str, output_dir: str | Non
                                    [t.path("retail_sales"), appended], appended)
 
 
-def dedupe_sales(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def dedupe_sales(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """Write the sales history with one row per sales_id and return it read back."""
     out = output_dir or new_work_dir(spark, "dedupe_sales")
     sinks.parquet_sink(_tables(spark, tables_dir).sales, f"{out}/sales")
     return spark.read.schema(SALES_SCHEMA).parquet(f"{out}/sales")
 
 
-def clustered_sales_layout(spark: SparkSession, tables_dir: str, buckets: int = 16,
+def clustered_sales_layout(spark: SparkSession, tables_dir: str | RetailTables, buckets: int = 16,
                            output_dir: str | None = None) -> DataFrame:
     """Store the deduplicated history bucketed by product and sorted by product and
     seller, and return the stored table."""
@@ -442,7 +437,7 @@ def _history_events(t: RetailTables) -> DataFrame:
     return events if t.sales_unique else stage(events, "alert_history")
 
 
-def threshold_crossings(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD) -> DataFrame:
+def threshold_crossings(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD) -> DataFrame:
     t = _tables(spark, tables_dir)
     return alerts.threshold_crossings(_history_events(t), t.products, threshold)
 
@@ -453,7 +448,7 @@ def _feed_batch(t: RetailTables) -> DataFrame:
     return ingest.new_sales(candidates, t.raw_sales)
 
 
-def incremental_alerts(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD,
+def incremental_alerts(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD,
                        output_dir: str | None = None) -> DataFrame:
     """Score the feed's new sales against history: append the alerts they cause to the
     alert log, then append the sales themselves, and return the new alerts.
@@ -476,7 +471,7 @@ def incremental_alerts(spark: SparkSession, tables_dir: str, threshold: int = al
     return written.select(*alerts.ALERT_COLUMNS)
 
 
-def alert_log_append(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD,
+def alert_log_append(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD,
                      output_dir: str | None = None, registered_at=None) -> DataFrame:
     """Log the history's alerts, then the feed's, in one append-only log; return it."""
     t = _tables(spark, tables_dir)
@@ -524,7 +519,7 @@ def _write_once(spark: SparkSession, build, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def streaming_sale_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+def streaming_sale_ingest(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
                           feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Stream the landing feed into the sales table: quarantine bad lines, append each
     new sale once. Rerunning with the same ``output_dir`` resumes from its checkpoint."""
@@ -534,7 +529,7 @@ def streaming_sale_ingest(spark: SparkSession, tables_dir: str, output_dir: str
     return _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).select(*SALES_COLUMNS)
 
 
-def streaming_alerts(spark: SparkSession, tables_dir: str, threshold: int = alerts.DEFAULT_THRESHOLD,
+def streaming_alerts(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD,
                      output_dir: str | None = None, feed_source: str | None = None,
                      files_per_trigger: int = 1) -> DataFrame:
     """Stream the feed and raise threshold alerts continuously, seeded with history."""
@@ -553,7 +548,7 @@ def streaming_alerts(spark: SparkSession, tables_dir: str, threshold: int = aler
     return _read_or_empty(spark, f"{out}/alerts", alert_stream.ALERT_TABLE_SCHEMA).select(*alerts.ALERT_COLUMNS)
 
 
-def _streamed_totals(spark: SparkSession, tables_dir: str, name: str, output_dir: str | None,
+def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name: str, output_dir: str | None,
                      feed_source: str | None, files_per_trigger: int, aggregate, merge) -> DataFrame:
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, name)
@@ -569,14 +564,14 @@ def _streamed_totals(spark: SparkSession, tables_dir: str, name: str, output_dir
     return spark.read.parquet(result)
 
 
-def streaming_product_units(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+def streaming_product_units(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
                             feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Running units, sale count and last sale time per product over history plus the feed."""
     return _streamed_totals(spark, tables_dir, "product_units", output_dir, feed_source, files_per_trigger,
                             lambda t, s: totals_stream.product_units(s), totals_stream.merge_product_units)
 
 
-def streaming_daily_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
                             feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Revenue per calendar day over history plus the feed; late sales land in their own day."""
     return _streamed_totals(spark, tables_dir, "daily_revenue", output_dir, feed_source, files_per_trigger,
@@ -585,20 +580,20 @@ def streaming_daily_revenue(spark: SparkSession, tables_dir: str, output_dir: st
 
 # ------------------------------------------------------- more breakdowns
 
-def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_hour_revenue(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     return breakdowns.weekday_hour_revenue(_priced(_tables(spark, tables_dir)))
 
 
-def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return breakdowns.revenue_by_city(_priced(t), t.customers, t.cities)
 
 
-def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+def return_rate_by_product(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return breakdowns.return_rate_by_product(t.sales, t.products)
 
 
-def seller_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seller_revenue_ranking(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return breakdowns.seller_revenue_ranking(_priced(t), t.employees)

@@ -42,43 +42,68 @@ def level_counts(df: DataFrame, columns: Sequence[str], count_name: str = "rows"
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias(count_name))
 
 
-def numeric_stats(df: DataFrame, column: str, measure: str) -> DataFrame:
-    """n, min, max, mean, sum and sample standard deviation of one column, as doubles."""
-    c = F.col(column)
-    return df.agg(
-        F.lit(measure).alias("measure"),
-        F.count(c).alias("n"),
-        F.min(c).cast("double").alias("min"),
-        F.max(c).cast("double").alias("max"),
-        F.avg(c).cast("double").alias("mean"),
-        F.sum(c).cast("double").alias("sum"),
-        F.stddev_samp(c).cast("double").alias("stddev"),
-    ).withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev")))
+def numeric_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """n, min, max, mean, sum and sample standard deviation of each column, as doubles.
 
-
-def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
-    """Counts in ``bins`` equal-width bins from the minimum to the maximum.
-
-    The maximum falls in the last bin; empty bins are kept. When all values are
-    equal the range is widened by 0.5 each way. No rows when there is no value.
-    Returns ``bin, lower, upper, rows``.
+    One aggregate pass computes every column's statistics; the result has one row
+    per column (``measure``). stddev is NULL below two values, the rest when n = 0.
+    """
+    stats = []
+    for i, column in enumerate(columns):
+        c = F.col(column)
+        stats += [F.count(c).alias(f"_n{i}"), F.min(c).cast("double").alias(f"_min{i}"),
+                  F.max(c).cast("double").alias(f"_max{i}"), F.avg(c).cast("double").alias(f"_mean{i}"),
+                  F.sum(c).cast("double").alias(f"_sum{i}"), F.stddev_samp(c).cast("double").alias(f"_sd{i}")]
+    rows = [F.struct(F.lit(column).alias("measure"), F.col(f"_n{i}").alias("n"), F.col(f"_min{i}").alias("min"),
+                     F.col(f"_max{i}").alias("max"), F.col(f"_mean{i}").alias("mean"), F.col(f"_sum{i}").alias("sum"),
+                     F.when(F.col(f"_n{i}") >= 2, F.col(f"_sd{i}")).alias("stddev"))
+            for i, column in enumerate(columns)]
+    return df.agg(*stats).select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def equal_width_histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """Counts in ``bins`` equal-width bins from each column's minimum to its maximum.
+
+    The maximum falls in the last bin; empty bins are kept. When all of a column's
+    values are equal its range is widened by 0.5 each way; a column without values
+    gives no rows. One aggregate finds every column's range (a scalar subquery),
+    one pass over the exploded values counts the bins. Returns
+    ``column_name, bin, lower, upper, rows``.
     """
     if bins < 1:
         raise ValueError(f"bins must be at least 1, got {bins}")
     spark: SparkSession = df.sparkSession
-    x = F.col(column).cast("double")
-    values = df.where(F.col(column).isNotNull()).select(x.alias("_x"))
-    lo_raw = values.select(F.min("_x")).scalar()
-    hi_raw = values.select(F.max("_x")).scalar()
+    ranges = df.select(F.struct(*[F.struct(F.min(F.col(c).cast("double")).alias("lo"),
+                                           F.max(F.col(c).cast("double")).alias("hi")).alias(f"r{i}")
+                                  for i, c in enumerate(columns)])).scalar()
+
+    def per_column(field: str):
+        pick = None
+        for i, c in enumerate(columns):
+            v = ranges.getField(f"r{i}").getField(field)
+            pick = F.when(F.col("column_name") == c, v) if pick is None else pick.when(F.col("column_name") == c, v)
+        return pick
+
+    lo_raw, hi_raw = per_column("lo"), per_column("hi")
     lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
     hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
     width = (hi - lo) / bins
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                    F.col(c).cast("double").alias("_x")) for c in columns]))
+                       .alias("_v")).select("_v.*").where(F.col("_x").isNotNull())
     bin_of = F.least(F.floor((F.col("_x") - lo) / width).cast("int"), F.lit(bins - 1))
-    counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(lo_raw.isNotNull())
-    return frame.join(counts, "bin", "left").select(
-        "bin", (lo + F.col("bin") * width).alias("lower"), (lo + (F.col("bin") + 1) * width).alias("upper"),
-        F.coalesce("rows", F.lit(0)).alias("rows"))
+    counts = values.groupBy("column_name", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"),
+                                     F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")) \
+        .where(lo_raw.isNotNull())
+    return frame.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", (lo + F.col("bin") * width).alias("lower"),
+        (lo + (F.col("bin") + 1) * width).alias("upper"), F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
+    """``equal_width_histograms`` of one column: ``bin, lower, upper, rows``."""
+    return equal_width_histograms(df, [column], bins).drop("column_name")
 
 
 def share_of_total(df: DataFrame, key: str, value: str, name: str = "share_pct") -> DataFrame:
