@@ -123,9 +123,16 @@ def day_of_week(ts) -> Column:
     return F.weekday(_col(ts))
 
 
-def day_type(ts) -> Column:
-    """'weekday' Monday to Friday, otherwise 'weekend' (a missing date included)."""
-    return F.when(F.weekday(_col(ts)) < 5, F.lit("weekday")).otherwise(F.lit("weekend"))
+def day_type(ts, missing_label: str | None = None) -> Column:
+    """'weekday' Monday to Friday, otherwise 'weekend'.
+
+    A missing date counts as 'weekend' (so the two add up to the total) unless
+    ``missing_label`` names a separate group for it.
+    """
+    kind = F.when(F.weekday(_col(ts)) < 5, F.lit("weekday")).otherwise(F.lit("weekend"))
+    if missing_label is None:
+        return kind
+    return F.when(_col(ts).isNull(), F.lit(missing_label)).otherwise(kind)
 
 
 def calendar_day(ts) -> Column:

@@ -405,7 +405,7 @@ def append_new_sales(spark: SparkSession, tables_dir: str | RetailTables, output
     sinks.parquet_sink(ingest.quarantine(parsed), f"{out}/quarantine")
     appended = f"{out}/appended_sales"
     return ingest.append_new_sales(spark, ingest.first_valid_lines(parsed).select(*SALES_COLUMNS),
-                                   [t.path("retail_sales"), appended], appended)
+                                   t.raw_sales, appended)
 
 
 def dedupe_sales(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
@@ -460,14 +460,14 @@ def incremental_alerts(spark: SparkSession, tables_dir: str | RetailTables, thre
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "incremental_alerts")
     log_path, appended = f"{out}/alert_log", f"{out}/appended_sales"
-    stored = ingest.read_sales(spark, [t.path("retail_sales"), appended])
+    stored = ingest.with_appended(spark, t.raw_sales, appended)
     # Whether a sale is stored needs no deduplication; the replay below does.
     batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), stored), "feed_batch")
     history = stage(stored.dropDuplicates(["sales_id"]).select(*ALERT_COLUMNS_READ), "alert_history")
     prior = alerts.threshold_crossings(history, t.products, threshold)
     found = alerts.incremental_alerts(history, batch, t.products, threshold, prior=prior)
     written = alerts.append_alerts(spark, found, log_path, "feed_seq")
-    ingest.append_new_sales(spark, batch.select(*SALES_COLUMNS), [t.path("retail_sales"), appended], appended)
+    ingest.append_new_sales(spark, batch.select(*SALES_COLUMNS), t.raw_sales, appended)
     return written.select(*alerts.ALERT_COLUMNS)
 
 
@@ -489,7 +489,7 @@ def alert_log_append(spark: SparkSession, tables_dir: str | RetailTables, thresh
 
 # --------------------------------------------------------------- streaming
 
-FEED_FILES = "sale_feed*.parquet"
+FEED_FILES = "sale_feed*"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -503,8 +503,8 @@ def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_sour
                        files_per_trigger: int) -> str:
     """Run the feed ingest stream until the landed files are processed; returns the
     appended-sales folder."""
-    feed = ingest_stream.feed_stream(spark, feed_source or f"{t.tables_dir.rstrip('/')}/{FEED_FILES}",
-                                     files_per_trigger)
+    source = feed_source or f"{t.tables_dir.rstrip('/')}/{FEED_FILES}.{t.fmt}"
+    feed = ingest_stream.feed_stream(spark, source, files_per_trigger, t.fmt)
     history = t.raw_sales.select("sales_id")
     ingest_stream.await_all(ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints"))
     return f"{out}/appended_sales"

@@ -50,10 +50,11 @@ def top_hours(priced: DataFrame, k: int = 5) -> DataFrame:
     return best.select(F.row_number().over(order).alias("position"), "hour", "revenue")
 
 
-def revenue_by_day_type(priced: DataFrame) -> DataFrame:
+def revenue_by_day_type(priced: DataFrame, missing_label: str | None = None) -> DataFrame:
     """``day_type, revenue``; an undated sale counts as a weekend sale, so the two
-    revenues add up to the grand total."""
-    return priced.groupBy(day_type("sales_date").alias("day_type")).agg(_revenue())
+    revenues add up to the grand total, unless ``missing_label`` groups undated
+    sales on their own."""
+    return priced.groupBy(day_type("sales_date", missing_label).alias("day_type")).agg(_revenue())
 
 
 def weekday_weekend_gap(priced: DataFrame) -> DataFrame:

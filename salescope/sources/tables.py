@@ -95,13 +95,24 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+# Reading headed CSV exports of the tables: times with or without fractions of a
+# second, a space between date and time; unreadable values become NULL.
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE",
+                    "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS][.SSS]]"}
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table of the folder with its declared schema, from Parquet or headed CSV."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    if fmt == "csv":
+        return reader.options(**CSV_READ_OPTIONS).csv(table_path(tables_dir, name, "csv"))
+    if fmt != "parquet":
+        raise ValueError(f"unsupported table format {fmt!r}")
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def dedupe_sales(raw_sales: DataFrame) -> DataFrame:
@@ -120,15 +131,17 @@ class RetailTables:
 
     Set ``sales_unique`` when ``retail_sales`` already holds one row per sales_id
     (for example the output of the deduplication job): jobs then skip their own
-    deduplication shuffle.
+    deduplication shuffle. ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv``
+    (headed CSV at ``<name>.csv``, a file or a folder of parts).
     """
 
     spark: SparkSession
     tables_dir: str
     sales_unique: bool = False
+    fmt: str = "parquet"
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return read_table(self.spark, self.tables_dir, name, self.fmt)
 
     @property
     def raw_sales(self) -> DataFrame:
@@ -168,4 +181,4 @@ class RetailTables:
         return self.raw("countries")
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name)
+        return table_path(self.tables_dir, name, self.fmt)

@@ -80,12 +80,11 @@ def test_append_new_sales_is_rerun_safe(spark, work_dir):
 def test_feed_split_into_batches_appends_same_rows(spark, work_dir):
     d = data_dir("sf0.01")
     t = jobs._tables(spark, d)
-    paths = [t.path("retail_sales"), f"{work_dir}/appended"]
     batch_ids = sorted(r.batch_id for r in t.feed.select("batch_id").distinct().collect())
     for b in batch_ids:
         part = ingest.first_valid_lines(ingest.parse_feed(t.feed.where(F.col("batch_id") == b)))
         ingest.append_new_sales(spark, part.select(*[c for c in part.columns if c not in ("feed_seq", "batch_id")]),
-                                paths, f"{work_dir}/appended")
+                                t.raw_sales, f"{work_dir}/appended")
     _, expected = duck_rows("WITH " + ingest.FEED_LINES + "\nSELECT sales_id FROM feed_new", d)
     got = [r.sales_id for r in spark.read.parquet(f"{work_dir}/appended").collect()]
     assert sorted(got) == sorted(r[0] for r in expected)

@@ -60,3 +60,16 @@ def test_day_type_and_parsing(spark):
         df.select(parse_timestamp("t", strict=True)).collect()
     ok = spark.createDataFrame([("2018-01-05 10:00:00",), ("",)], "t string")
     assert ok.select(parse_timestamp("t", strict=True).alias("ts")).collect()[0].ts == dt.datetime(2018, 1, 5, 10)
+
+
+def test_undated_sales_can_be_labelled_apart(spark):
+    from decimal import Decimal
+
+    from salescope.plans.pricing import revenue_by_day_type
+    priced = spark.createDataFrame(
+        [(dt.datetime(2018, 1, 5, 9), Decimal("10")), (dt.datetime(2018, 1, 6, 9), Decimal("5")), (None, Decimal("2"))],
+        "sales_date timestamp_ntz, amount decimal(38,6)")
+    default = {r.day_type: r.revenue for r in revenue_by_day_type(priced).collect()}
+    apart = {r.day_type: r.revenue for r in revenue_by_day_type(priced, "undated").collect()}
+    assert default == {"weekday": Decimal("10"), "weekend": Decimal("7")}
+    assert apart == {"weekday": Decimal("10"), "weekend": Decimal("5"), "undated": Decimal("2")}
