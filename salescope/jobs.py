@@ -540,8 +540,6 @@ def streaming_alerts(spark: SparkSession, tables_dir: str | RetailTables, thresh
                         f"{out}/alert_seeds")
     if _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
         return spark.createDataFrame([], alerts.ALERT_LOG_SCHEMA).select(*alerts.ALERT_COLUMNS)
-    # Each trigger takes every committed ingest batch, never part of one: the files of
-    # one batch are split by sale, not by feed order.
     sales = ingest_stream.appended_stream(spark, appended)
     ingest_stream.await_all([alert_stream.start_alert_stream(
         sales, seeds, t.products, threshold, f"{out}/alerts", f"{out}/_checkpoints/alerts")])

@@ -25,7 +25,6 @@ def test_matches_reference_sql(spark, job, sql, scale):
 
 
 def test_whole_years_edges(spark):
-    from pyspark.sql import functions as F
     from salescope.functions.expressions import whole_years
     df = spark.sql("""SELECT TIMESTAMP_NTZ'2000-01-01 00:00:00' AS a, x AS b FROM VALUES
         (TIMESTAMP_NTZ'2000-12-31 00:00:00'), (TIMESTAMP_NTZ'2001-01-01 00:00:00'),

@@ -36,7 +36,6 @@ def test_top_products_order_and_ties(spark):
 
 
 def test_share_labels_and_threshold(spark):
-    from pyspark.sql import functions as F
     from salescope.functions.expressions import hundredths_label, hundredths_to_pct, percent_hundredths
     df = spark.createDataFrame([(143, 1000), (10004, 100000), (1, 0), (725, 10000), (-1, 8)], "p long, w long")
     h = percent_hundredths("p", "w")
