@@ -595,3 +595,13 @@ def return_rate_by_product(spark: SparkSession, tables_dir: str | RetailTables)
 def seller_revenue_ranking(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return breakdowns.seller_revenue_ranking(_priced(t), t.employees)
+
+
+def category_month_revenue(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.category_month_revenue(_priced(t), t.products, t.categories)
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.customer_repeat_rate(t.sales, t.products)

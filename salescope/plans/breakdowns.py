@@ -70,6 +70,33 @@ def seller_revenue_ranking(priced: DataFrame, employees: DataFrame) -> DataFrame
         F.rank().over(Window.orderBy(F.desc("revenue"))).alias("revenue_rank"))
 
 
+def category_month_revenue(priced: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue, units and sales per category and calendar month of dated sales.
+
+    Summed per (product, month) first; only that summary meets the catalogue.
+    Sales of unknown products or categories form the NULL category.
+    """
+    per_product = priced.where(F.col("sales_date").isNotNull()).groupBy(
+        "product_id", F.trunc(F.to_date("sales_date"), "month").alias("month")).agg(
+        F.sum("amount").alias("_revenue"), F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_sales"))
+    named = per_product.join(products.select("product_id", F.col("category_id").alias("_cat")), "product_id", "left") \
+        .join(categories.select("category_id", "category_name"), F.col("_cat") == F.col("category_id"), "left")
+    return named.groupBy("category_id", "category_name", "month").agg(
+        _revenue("_revenue").alias("revenue"), F.sum("_units").alias("units"), F.sum("_sales").alias("sales"))
+
+
+def customer_repeat_rate(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sold catalogue product: distinct buyers, buyers with two or more sales of it,
+    and their share in percent (2 decimals, half away from zero)."""
+    per_buyer = sales.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull()) \
+        .groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_n") >= 2).alias("repeat_buyers"))
+    return per_product.join(products.select("product_id", "product_name"), "product_id").select(
+        "product_id", "product_name", "buyers", "repeat_buyers",
+        hundredths_to_pct(percent_hundredths("repeat_buyers", "buyers")).alias("repeat_pct"))
+
+
 # ------------------------------------------------------------- reference SQL
 
 WEEKDAY_HOUR_REVENUE_SQL = "WITH " + PRICED + """
@@ -100,3 +127,19 @@ SELECT s.salesperson_id, e.first_name || ' ' || e.last_name AS seller_name, s.re
        CASE WHEN t.total <> 0 THEN CAST(s.revenue AS DOUBLE) * 100 / CAST(t.total AS DOUBLE) END AS revenue_share_pct,
        CAST(rank() OVER (ORDER BY s.revenue DESC) AS INTEGER) AS revenue_rank
 FROM s JOIN sales_staff e ON e.employee_id = s.salesperson_id, t"""
+
+CATEGORY_MONTH_REVENUE_SQL = "WITH " + PRICED + """
+SELECT c.category_id, c.category_name, CAST(date_trunc('month', p.sales_date) AS DATE) AS month,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,6)) AS revenue, CAST(sum(p.quantity) AS BIGINT) AS units,
+       count(*) AS sales
+FROM priced p LEFT JOIN product_catalog k ON k.product_id = p.product_id
+LEFT JOIN product_categories c ON c.category_id = k.category_id
+WHERE p.sales_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+CUSTOMER_REPEAT_RATE_SQL = "WITH " + SALES + """,
+b AS (SELECT product_id, customer_id, count(*) AS n FROM sales
+      WHERE product_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT product_id, count(*) AS buyers, count(*) FILTER (n >= 2) AS repeat_buyers FROM b GROUP BY 1)
+SELECT r.product_id, p.product_name, r.buyers, r.repeat_buyers,
+       """ + hundredths("r.repeat_buyers", "r.buyers") + """ / 100.0 AS repeat_pct
+FROM r JOIN product_catalog p USING (product_id)"""

@@ -9,6 +9,8 @@ CASES = [
     (jobs.revenue_by_city, breakdowns.REVENUE_BY_CITY_SQL),
     (jobs.return_rate_by_product, breakdowns.RETURN_RATE_BY_PRODUCT_SQL),
     (jobs.seller_revenue_ranking, breakdowns.SELLER_REVENUE_RANKING_SQL),
+    (jobs.category_month_revenue, breakdowns.CATEGORY_MONTH_REVENUE_SQL),
+    (jobs.customer_repeat_rate, breakdowns.CUSTOMER_REPEAT_RATE_SQL),
 ]
 
 
