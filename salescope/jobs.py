@@ -499,14 +499,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
-                       files_per_trigger: int) -> str:
-    """Run the feed ingest stream until the landed files are processed; returns the
-    appended-sales folder."""
+def _start_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
+                         files_per_trigger: int) -> list:
+    """Start the feed ingest streams (they stop once the landed files are processed)."""
     source = feed_source or f"{t.tables_dir.rstrip('/')}/{FEED_FILES}.{t.fmt}"
     feed = ingest_stream.feed_stream(spark, source, files_per_trigger, t.fmt)
     history = t.raw_sales.select("sales_id")
-    ingest_stream.await_all(ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints"))
+    return ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints")
+
+
+def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
+                       files_per_trigger: int) -> str:
+    """Run the feed ingest streams to the end of the landed files; returns the
+    appended-sales folder."""
+    ingest_stream.await_all(_start_stream_ingest(spark, t, out, feed_source, files_per_trigger))
     return f"{out}/appended_sales"
 
 
@@ -535,9 +541,12 @@ def streaming_alerts(spark: SparkSession, tables_dir: str | RetailTables, thresh
     """Stream the feed and raise threshold alerts continuously, seeded with history."""
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "streaming_alerts")
-    appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    ingesting = _start_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    # The history seeds do not depend on the feed: compute them while it is ingested.
     seeds = _write_once(spark, lambda: alert_stream.alert_seeds(_history_events(t), t.products, threshold),
                         f"{out}/alert_seeds")
+    ingest_stream.await_all(ingesting)
+    appended = f"{out}/appended_sales"
     if _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
         return spark.createDataFrame([], alerts.ALERT_LOG_SCHEMA).select(*alerts.ALERT_COLUMNS)
     sales = ingest_stream.appended_stream(spark, appended)
@@ -550,11 +559,14 @@ def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name:
                      feed_source: str | None, files_per_trigger: int, aggregate, merge) -> DataFrame:
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, name)
-    appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
+    ingesting = _start_stream_ingest(spark, t, out, feed_source, files_per_trigger)
     seed_path, result = f"{out}/{name}_history", f"{out}/{name}"
+    # The history aggregate does not depend on the feed: compute it while it is ingested.
     seed = _write_once(spark, lambda: aggregate(t, t.sales), seed_path)
     _write_once(spark, lambda: merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))),
                 result)
+    ingest_stream.await_all(ingesting)
+    appended = f"{out}/appended_sales"
     if not _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
         streamed = aggregate(t, ingest_stream.appended_stream(spark, appended))
         ingest_stream.await_all([totals_stream.start_merged_totals(
