@@ -14,7 +14,7 @@ __all__ = [
     "int_div", "floor_div", "full_name", "percent_hundredths", "hundredths_to_pct",
     "hundredths_label", "round_half_even_ratio", "line_amount", "relative_gap",
     "parse_timestamp", "hour_of_day", "day_of_week", "day_type", "calendar_day",
-    "whole_years", "day_label", "hour_label", "dollar_label", "AMOUNT_TYPE",
+    "whole_years", "day_label", "hour_label", "dollar_label", "AMOUNT_TYPE", "MICROS_PER_DAY",
 ]
 
 # Exact type of quantity * price * (1 - discount): scale 0 + 4 + 2.

@@ -396,6 +396,10 @@ def feed_quality_report(spark: SparkSession, tables_dir: str | RetailTables) ->
     return ingest.feed_quality_report(_tables(spark, tables_dir).feed)
 
 
+def late_sale_report(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    return ingest.late_sale_report(_tables(spark, tables_dir).feed)
+
+
 def append_new_sales(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:
     """Validate the feed and append its new sales to the sales table, whose history
     part is ``retail_sales`` and whose appended part lives under ``output_dir``."""

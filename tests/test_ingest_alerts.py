@@ -11,6 +11,7 @@ from tests.conftest import assert_matches_sql, assert_rows_equal, data_dir, duck
 CASES = [
     (jobs.ingest_sale_feed, ingest.INGEST_SALE_FEED_SQL),
     (jobs.feed_quality_report, ingest.FEED_QUALITY_REPORT_SQL),
+    (jobs.late_sale_report, ingest.LATE_SALE_REPORT_SQL),
     (jobs.append_new_sales, ingest.APPEND_NEW_SALES_SQL),
     (jobs.dedupe_sales, ingest.DEDUPE_SALES_SQL),
     (jobs.clustered_sales_layout, ingest.DEDUPE_SALES_SQL),
