@@ -87,3 +87,24 @@ def test_first_crossing_matches_replay(spark, rows, threshold, span, spacing):
         if p not in expected and running[p] > threshold:
             expected[p] = (running[p], sid)
     assert got == expected
+
+
+@SETTINGS
+@given(rows=events, threshold=st.integers(0, 80), cut=st.integers(0, 60))
+def test_replay_equals_history_plus_batch(spark, rows, threshold, cut):
+    from salescope.plans import alerts
+    data = [(i + 1, p, q) for i, (p, q) in enumerate(rows)]
+    cut = min(cut, len(data))
+    schema = "sales_id long, product_id long, quantity long"
+    full = spark.createDataFrame(data, schema).withColumn("sales_date", F.lit(None).cast("timestamp_ntz"))
+    history = full.where(F.col("sales_id") <= cut)
+    batch = full.where(F.col("sales_id") > cut).withColumn("feed_seq", F.col("sales_id"))
+    products = spark.createDataFrame([(1, "a"), (2, "b")], "product_id long, product_name string")
+    replay = {r.product_id: (r.total_units, r.sales_id)
+              for r in alerts.threshold_crossings(full, products, threshold).collect()}
+    prior = {r.product_id: (r.total_units, r.sales_id)
+             for r in alerts.threshold_crossings(history, products, threshold).collect()}
+    new = {r.product_id: (r.total_units, r.sales_id)
+           for r in alerts.incremental_alerts(history, batch, products, threshold).collect()}
+    assert not set(prior) & set(new)
+    assert {**prior, **new} == replay
