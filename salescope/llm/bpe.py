@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import base64
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +35,42 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line[0].split() for line in lines if line[0])}
 
 
-def _block(batch: pa.RecordBatch, nth: int, buckets: int) -> tuple[dict, list[list[str]], list[list[str]]]:
-    """A block's name, its texts as words, and its distinct words per bucket."""
-    texts = [text or "" for text in batch["text"].to_pylist()]
-    found = [WORD.findall(text) for text in texts]
-    own: list[list[str]] = [[] for _ in range(buckets)]
-    for word in sorted(set().union(*found)):
-        own[xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % buckets].append(word)
-    content = xxhash.xxh3_64(str([len(t) for t in texts]) + "".join(t[:8] for t in texts)).intdigest() >> 1
-    return {"block": TaskContext.get().partitionId() << 32 | nth, "content": content}, found, own
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers byte place by byte place, which compresses small ones well."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _block(batch: pa.RecordBatch, nth: int, buckets: int) -> tuple[dict, np.ndarray, list[int], list[list[str]]]:
+    """A block's name, its texts as word numbers, their sizes, and its words per bucket.
+
+    Word number n is the (n // buckets)th of bucket n % buckets; frequent words come first.
+    """
+    numbering = defaultdict(count().__next__)
+    parts, content = [np.zeros(0, np.uint32)], xxhash.xxh3_64()
+    for text in batch["text"]:
+        own = WORD.findall(text.as_py() or "")
+        parts.append(np.fromiter(map(numbering.__getitem__, own), np.uint32, len(own)))
+        content.update(parts[-1][-3:].tobytes())
+    seen, words = np.concatenate(parts), list(numbering)
+    bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in words), np.int64, len(words))
+    order = np.lexsort((-np.bincount(seen, minlength=len(words)), bucket))
+    sizes = np.bincount(bucket, minlength=buckets)
+    starts = np.cumsum(sizes) - sizes
+    number = np.zeros(len(words), np.uint32)
+    number[order] = (np.arange(len(words)) - starts[bucket[order]]) * buckets + bucket[order]
+    own = [[words[i] for i in order[at:at + n]] for at, n in zip(starts, sizes)]
+    name = {"block": TaskContext.get().partitionId() << 32 | nth, "content": content.intdigest() >> 1}
+    return name, number[seen], list(map(len, parts[1:])), own
 
 
 def _word_lists(docs: DataFrame, buckets: int) -> DataFrame:
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nth, batch in enumerate(batches):
-            name, _, own = _block(batch, nth, buckets)
+            name, _, _, own = _block(batch, nth, buckets)
             rows = [name | {"bucket": i, "words": words} for i, words in enumerate(own) if words]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("block", pa.int64()), ("content", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.string()))]))
@@ -58,36 +81,37 @@ def _word_lists(docs: DataFrame, buckets: int) -> DataFrame:
 def _positions(docs: DataFrame, buckets: int) -> DataFrame:
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nth, batch in enumerate(batches):
-            name, found, own = _block(batch, nth, buckets)
-            place = {word: i for i, word in enumerate(word for words in own for word in words)}
-            numbers = np.fromiter((place[w] for words in found for w in words), np.uint32, sum(map(len, found)))
-            row = name | {"doc_ids": batch["doc_id"].to_pylist(), "sizes": list(map(len, found)),
-                          "n": len(numbers), "positions": pa.compress(numbers.tobytes(), "zstd", asbytes=True)}
+            name, numbers, sizes, _ = _block(batch, nth, buckets)
+            row = name | {"doc_ids": batch["doc_id"].to_pylist(), "sizes": sizes, "positions": _packed(numbers)}
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("block", pa.int64()), ("content", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                ("sizes", pa.list_(pa.int32())), ("n", pa.int64()), ("positions", pa.binary())]))
+                ("sizes", pa.list_(pa.int32())), ("positions", pa.binary())]))
 
-    return docs.mapInArrow(numbered, "block long, content long, doc_ids array<long>, sizes array<int>, n long, "
-                                     "positions binary")
+    return docs.mapInArrow(numbered, "block long, content long, doc_ids array<long>, sizes array<int>, positions binary")
 
 
-def _reassembled(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _reassembled(texts: pa.Table, words: pa.Table, buckets: int) -> pa.Table:
     """The ids of a block's documents from their word positions and the words' ids."""
-    if pc.count_distinct(pa.concat_tables([texts.select(["content"]), words.select(["content"])])["content"]).as_py() > 1 \
-            or len(texts) != 1:
+    if len(texts) != 1 or set(words["content"].to_pylist()) - set(texts["content"].to_pylist()):
         raise RuntimeError("the documents changed between two reads; store them before encoding")
-    lists = pc.list_flatten(words.sort_by("bucket")["ids"]).combine_chunks()
-    ids = pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int32)
-    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
     row = texts.to_pylist()[0]
-    numbers = np.frombuffer(pa.decompress(row["positions"], 4 * row["n"], "zstd", asbytes=True), np.uint32)
-    counts = lengths[numbers]
-    ends = np.cumsum(counts)
-    flat = ids[np.repeat(starts[numbers] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-    offsets = np.append(0, ends)[np.append(0, np.cumsum(row["sizes"]))].astype(np.int32)
-    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))})
+    ids, lengths, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], np.zeros(buckets, np.int64)
+    for own in words.to_pylist():
+        first[own["bucket"]] = sum(map(len, lengths))
+        ids.append(_unpacked(own["ids"]).astype(np.int32))
+        lengths.append(_unpacked(own["lengths"]).astype(np.int64))
+    flat, length = np.concatenate(ids), np.concatenate(lengths)
+    starts = np.cumsum(length) - length
+    numbers, at, out = _unpacked(row["positions"]), 0, []
+    for size in row["sizes"]:
+        own = numbers[at:at + size].astype(np.int64)
+        own = first[own % buckets] + own // buckets
+        ends = np.cumsum(length[own])
+        out.append(flat[np.repeat(starts[own] - ends + length[own], length[own]) + np.arange(ends[-1] if size else 0)])
+        at += size
+    offsets = np.append(0, np.cumsum(list(map(len, out)))).astype(np.int32)
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(
+        pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None) -> DataFrame:
@@ -108,21 +132,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None)
         lists = table["words"].combine_chunks()
         words = lists.flatten().dictionary_encode()
         ids = pa.array([encoding.encode_ordinary(word) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-        offsets = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(np.int32)
-        return table.drop_columns("words").append_column(
-            "ids", pa.ListArray.from_arrays(pa.array(offsets), ids.take(words.indices)))
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+        own = [ids.take(words.indices[i:j]) for i, j in zip([0, *ends], ends)]
+        return table.drop_columns("words") \
+            .append_column("ids", pa.array([_packed(part.flatten().to_numpy()) for part in own], pa.binary())) \
+            .append_column("lengths", pa.array([_packed(part.value_lengths().to_numpy()) for part in own], pa.binary()))
+
+    def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
+        return _reassembled(texts, words, buckets)
 
     words = _word_lists(docs, buckets).groupBy("bucket") \
-        .applyInArrow(encoded, "block long, content long, bucket int, ids array<array<int>>")
+        .applyInArrow(encoded, "block long, content long, bucket int, ids binary, lengths binary")
     return _positions(docs, buckets).groupBy("block").cogroup(words.groupBy("block")) \
-        .applyInArrow(_with_words_or_empty, "doc_id long, ids array<int>")
-
-
-def _with_words_or_empty(texts: pa.Table, words: pa.Table) -> pa.Table:
-    if len(words) or any(row["n"] for row in texts.to_pylist()):
-        return _reassembled(texts, words)
-    doc_ids = [i for row in texts.to_pylist() for i in row["doc_ids"]]
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array([[]] * len(doc_ids), pa.list_(pa.int32()))})
+        .applyInArrow(put_together, "doc_id long, ids array<int>")
 
 
 def decoded(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
