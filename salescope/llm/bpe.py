@@ -148,13 +148,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None)
 
 
 def decoded(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
-    """The bytes that a column of token ids stands for."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    """The bytes that a column of token ids stands for (null ids: no bytes)."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    shared = spark.sparkContext.broadcast([by_id.get(i) for i in range(max(by_id, default=-1) + 1)])
 
     @F.arrow_udf("binary")
-    def of(lists: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, own.as_py() or ())) for own in lists], pa.binary())
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pa.array(shared.value, pa.binary())
+        for lists in batches:
+            tokens = table.take(lists.flatten())  # one after another in memory, so texts are slices
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            edges = np.frombuffer(tokens.buffers()[1], np.int32)[np.append(0, ends).astype(np.int64)] \
+                if len(tokens) else np.zeros(len(lists) + 1, np.int32)
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges.tobytes()),
+                                                                  tokens.buffers()[2] or pa.py_buffer(b"")])
 
     return of(ids)
 
