@@ -101,7 +101,7 @@ def plan_mix(sizes: DataFrame, weights=cycled_weights, max_repeats: int = MAX_RE
                           F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("copy")) \
         .withColumn("finish", (F.col("copy") * F.col("source_size") + F.col("total")) / F.col("target")) \
         .select("_key", "place", "size", "copy", "finish",
-                F.floor(F.least(F.col("finish"), F.lit(4.0)) * blocks).alias("_block"))
+                F.floor(F.col("finish") / (F.col("finish") + 1) * blocks).alias("_block"))
     taken = running_total(copies, [], "_block", "finish", "size").where(F.col("total") <= F.lit(budget))
     last = taken.groupBy("_key", "copy").agg(F.max("place").alias("place")) \
         .groupBy("_key").agg(F.collect_list("place").alias("last"))
