@@ -4,7 +4,7 @@ Two words are alike if they share letter triples in order, each gap inside a tri
 costing weight, so that inserted characters ("id*iot") and spelled-out words ("i d i o t")
 stay close to the insult they hide. Landmark words that labelled texts tell apart span the
 kernel's features (Nyström); the fitted machine folds into one weight per triple, and a
-text scores as its two worst words do.
+text scores as its worst word does.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from salescope.llm.sampling import sample_per_label
 
 TRAIN_TEXTS = 6_000      # labelled texts per class that a model is fitted on
-TRAIN_WORDS = 100_000    # distinct words of those texts, most frequent first
+TRAIN_WORDS = 60_000     # distinct words of those texts, most frequent first
 LANDMARKS = 160
 SPAN = 6                 # letters from the first to the last of a triple, gaps included
 DECAY = 0.5              # weight of each letter in a gap
 RIDGE = 1.0              # how strongly the machine's coefficients are held small
 CLEAN_WEIGHT = 3.0       # how much more a word in a clean text counts than one in a toxic text
-WORST_WORDS = 2          # words whose mean margin is a text's
+WORST_WORDS = 1          # words whose mean margin is a text's
 MEMO_WORDS = 1_000_000   # word scores that a task remembers before it starts anew
+WORDS_AT_ONCE = 1_000    # words whose kernel features are computed together
 TEXTS_AT_ONCE = 200      # texts whose unseen words are weighed together
 
 SPELLED = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){2,}")
@@ -92,18 +93,26 @@ class TripleKernel:
         for owner, triple, weight in self.triples(words):
             np.add.at(table, (triple, owner), weight)
             squares += weight ** 2 * np.bincount(owner, minlength=len(words))
-        return table / np.sqrt(np.where(squares > 0, squares, 1.0))
+        table /= np.sqrt(np.where(squares > 0, squares, 1.0))
+        return table
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
-    """Linear machine (last coefficient: bias) with squared hinge loss, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+def fit_svm(x: np.ndarray, bad: np.ndarray, good: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
+    """Linear machine (last coefficient: bias) with squared hinge loss, by Newton steps.
+
+    Each row of ``x`` stands for examples of both classes, of weight ``bad`` and ``good``.
+    """
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     coef = np.zeros(x.shape[1])
-    penalty = ridge * np.eye(x.shape[1])
     for _ in range(rounds):
-        active = y * (x @ coef) < 1
-        a, w = x[active], weight[active]
-        new = np.linalg.solve(penalty + (a * w[:, None]).T @ a, a.T @ (w * y[active]))
+        square, slope = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for at in range(0, len(x), WORDS_AT_ONCE):
+            rows = x[at:at + WORDS_AT_ONCE].astype(float)
+            margin = rows @ coef
+            above, below = bad[at:at + len(rows)] * (margin < 1), good[at:at + len(rows)] * (margin > -1)
+            square += (rows * (above + below)[:, None]).T @ rows
+            slope += rows.T @ (above - below)
+        new = np.linalg.solve(square, slope)
         if np.allclose(new, coef, atol=1e-6):
             break
         coef = new
@@ -177,7 +186,7 @@ def fit_words(words: list[str], bad: np.ndarray, good: np.ndarray, sizes: dict[i
     letters: Counter = Counter()
     for word in words:
         letters.update(filter(str.isalpha, set(word)))
-    kernel = TripleKernel("".join(c for c, _ in letters.most_common(60)))
+    kernel = TripleKernel("".join(c for c, _ in letters.most_common(45)))
     pooled = (bad + good) / (sizes[0] + sizes[1])
     contrast = (bad / sizes[1] - good / sizes[0]) / np.sqrt(pooled * (1 - pooled) + 1e-9)
     order = np.argsort(-contrast, kind="stable")
@@ -186,10 +195,10 @@ def fit_words(words: list[str], bad: np.ndarray, good: np.ndarray, sizes: dict[i
     values, vectors = np.linalg.eigh((basis.T @ basis).astype(float))
     kept = values > 1e-3
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.vstack([kernel.weigh(words[i:i + 5000], basis) for i in range(0, len(words), 5000)]) @ whiten
-    coef = fit_svm(np.vstack([x, x]), np.repeat([1.0, -1.0], len(x)),
-                   np.concatenate([bad, CLEAN_WEIGHT * good * sizes[1] / sizes[0]]), RIDGE)
-    return ToxicityModel(kernel, (basis @ (whiten @ coef[:-1])).astype(float), float(coef[-1]))
+    x = np.vstack([(kernel.weigh(words[i:i + WORDS_AT_ONCE], basis) @ whiten).astype(np.float32)
+                   for i in range(0, len(words), WORDS_AT_ONCE)])
+    coef = fit_svm(x, bad, CLEAN_WEIGHT * good * sizes[1] / sizes[0], RIDGE)
+    return ToxicityModel(kernel, (basis @ (whiten @ coef[:-1]).astype(np.float32)).astype(float), float(coef[-1]))
 
 
 def fit(labelled: DataFrame, train_texts: int = TRAIN_TEXTS, landmarks: int = LANDMARKS) -> ToxicityModel:
