@@ -457,9 +457,10 @@ def incremental_alerts(spark: SparkSession, tables_dir: str | RetailTables, thre
     """Score the feed's new sales against history: append the alerts they cause to the
     alert log, then append the sales themselves, and return the new alerts.
 
-    Alerts are computed against history that excludes the batch and written first,
-    so a rerun after a failure finds the same alerts and the log's product check
-    drops them: no product is alerted twice.
+    A product has alerted if it did so in the original history or is in the log; sales
+    appended by earlier runs count towards its units but are not replayed, as their
+    order is that of the feed. Alerts are written before the sales they score, so a
+    rerun after a failure alerts no product twice.
     """
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "incremental_alerts")
@@ -468,7 +469,8 @@ def incremental_alerts(spark: SparkSession, tables_dir: str | RetailTables, thre
     # Whether a sale is stored needs no deduplication; the replay below does.
     batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), stored), "feed_batch")
     history = stage(stored.dropDuplicates(["sales_id"]).select(*ALERT_COLUMNS_READ), "alert_history")
-    prior = alerts.threshold_crossings(history, t.products, threshold)
+    original = alerts.threshold_crossings(_history_events(t), t.products, threshold)
+    prior = original.select("product_id").union(alerts.read_alert_log(spark, log_path).select("product_id"))
     found = alerts.incremental_alerts(history, batch, t.products, threshold, prior=prior)
     written = alerts.append_alerts(spark, found, log_path, "feed_seq")
     ingest.append_new_sales(spark, batch.select(*SALES_COLUMNS), t.raw_sales, appended)

@@ -8,7 +8,6 @@ approximate quantiles, and running counts are computed per range in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -17,10 +16,6 @@ from pyspark.sql import functions as F
 from salescope.session import stage as stage_table
 
 
-# Most distinct values ranked in one task by ``exact_quantiles``.
-RANGE_VALUES = 1 << 20
-
-
 def _check_probs(probs: Sequence[float]) -> list[float]:
     probs = [float(p) for p in probs]
     if not probs:
@@ -43,9 +38,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
 
     ``ranges`` splits each group's distinct values into that many value ranges so the
     running counts are computed in parallel; the split only affects speed. By
-    default it is chosen from the largest group so that no range holds more than
-    ``RANGE_VALUES`` distinct values. With
-    ``weight``, each input row stands for that many copies of its value (an input
+    default there are as many as shuffle partitions. With ``weight``, each input row stands for that many copies of its value (an input
     already counted per value).
 
     With ``stage`` the per-value counts, which every later step reads, are written
@@ -64,8 +57,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
         counted = counted.withColumn("_all", F.lit(0))
 
     if ranges is None:
-        largest = counted.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-        ranges = max(1, math.ceil(largest / RANGE_VALUES))
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if ranges > 1:
         cuts = counted.groupBy(*group).agg(
             F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("_cuts"))

@@ -30,9 +30,6 @@ FEATURE_COLUMNS = [
 ONE_HOT_COLUMNS = ["product_class", "resistant"]
 LABEL_COLUMNS = ["gender", "day_type", "is_allergic"]
 TARGET_COLUMN = "category_name"
-# One-hot columns become part of the schema, so their vocabulary is read on the
-# driver; a column with more levels than this is rejected rather than truncated.
-MAX_ONE_HOT_LEVELS = 1_000
 
 
 def _seller_columns(sales: DataFrame, employees: DataFrame) -> DataFrame:
@@ -101,24 +98,16 @@ def feature_table(sales: DataFrame, products: DataFrame, categories: DataFrame,
 def one_hot_levels(features: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> dict[str, list[str]]:
     """The sorted distinct non-NULL levels of each column.
 
-    They decide the output columns, so they are read on the driver: a map-side
-    distinct returns at most ``MAX_ONE_HOT_LEVELS + 1`` values per column, and a
-    column with more levels is rejected.
+    They decide the output columns, so they are read on the driver, one row per level
+    after a map-side distinct.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
     distinct = features.select(F.explode(pairs).alias("_p")).select("_p.column_name", "_p.value") \
         .where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    capped = distinct.withColumn("_rn", F.row_number().over(w)) \
-        .where(F.col("_rn") <= MAX_ONE_HOT_LEVELS + 1).collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for row in capped:
+    for row in distinct.orderBy("column_name", "value").collect():
         out[row["column_name"]].append(row["value"])
-    for c, values in out.items():
-        if len(values) > MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_ONE_HOT_LEVELS} levels")
-        values.sort()
     return out
 
 

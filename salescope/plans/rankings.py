@@ -19,15 +19,6 @@ from salescope.operators.windows import first_per_group
 from salescope.plans.reference_sql import SALES, hundredths, label
 from salescope.session import stage
 
-# Above this many rows a top-k result is left to the adaptive planner instead of
-# being broadcast explicitly.
-BROADCAST_ROWS = 100_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def seller_units_summary(sales: DataFrame) -> DataFrame:
     """Units per (product_id, salesperson_id), NULL seller included as its own group."""
     return sales.where(F.col("product_id").isNotNull()) \
@@ -69,7 +60,7 @@ def _top_with_sellers(sales: DataFrame, products: DataFrame, employees: DataFram
     """Top-k products joined to every known seller of them, with seller units."""
     summary = seller_units_summary(sales)
     totals = summary.groupBy("product_id").agg(F.sum("units").alias("total_units"))
-    top = _small(_top(totals, products, k), k)
+    top = _top(totals, products, k)
     staff = employees.select(F.col("employee_id").alias("salesperson_id"),
                              full_name("first_name", "last_name").alias("seller_name"))
     return summary.join(top, "product_id").join(staff, "salesperson_id") \
@@ -119,7 +110,7 @@ def product_unique_customers(sales: DataFrame, products: DataFrame, k: int = 5)
     The fact is filtered to the top products by a broadcast semi-join before the
     distinct count, so only their sales are shuffled.
     """
-    top = _small(top_products(sales, products, k), k)
+    top = top_products(sales, products, k)
     buyers = sales.join(top.select("product_id"), "product_id", "left_semi") \
         .groupBy("product_id").agg(F.count_distinct("customer_id").alias("unique_customers"))
     return top.join(buyers, "product_id", "left").select(
@@ -154,7 +145,7 @@ def category_share(sales: DataFrame, products: DataFrame, categories: DataFrame,
     ranked = sold.select("product_id", "category_id",
                          F.sum("total_units").over(in_category).alias("category_units"),
                          F.rank().over(in_category.orderBy(F.desc("total_units"))).alias("category_rank"))
-    top = _small(_top(sold.select("product_id", "total_units"), products, k), k)
+    top = _top(sold.select("product_id", "total_units"), products, k)
     hundredths = percent_hundredths("total_units", "category_units")
     return top.join(ranked, "product_id").join(categories, "category_id").select(
         "product_id", "product_name", "total_units", "category_name", "category_units",
@@ -190,7 +181,7 @@ def category_product_ranking(sales: DataFrame, products: DataFrame, categories:
     which would repeat products once per top product of the same category.
     """
     ranked = _ranked_candidates(sales, products, categories)
-    top = _small(top_products_with_category(sales, products, categories, k), k)
+    top = top_products_with_category(sales, products, categories, k)
     return ranked.join(top.select("category_id"), "category_id", "left_semi").select(
         "product_id", "product_name", "category_id", "category_name", "category_rank",
         "products_in_category")
@@ -201,7 +192,7 @@ def top_products_category_rank(sales: DataFrame, products: DataFrame, categories
     """The top-k products of a known category with their rank among the category's
     sold products and the number of those products."""
     ranked = _ranked_candidates(sales, products, categories)
-    top = _small(top_products_with_category(sales, products, categories, k), k)
+    top = top_products_with_category(sales, products, categories, k)
     return top.join(ranked.select("product_id", "category_rank", "products_in_category"), "product_id") \
         .select("product_id", "product_name", "category_id", "category_name", "total_units",
                 "category_rank", "products_in_category")

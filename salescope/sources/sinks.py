@@ -33,10 +33,14 @@ def clustered_sales(df: DataFrame, path: str, buckets: int = 16, key: str = "pro
                     table: str | None = None) -> str:
     """Store sales bucketed by ``key`` and sorted within each bucket, as a table.
 
+    Rows are first dealt out in ranges of ``sort_cols``, so the files of a bucket hold
+    ranges that follow each other, and a hot product spreads over several files.
+
     Later aggregates by product, or by product and seller, read the buckets without
     a shuffle. Returns the table name registered in the session catalog.
     """
     name = table or f"sales_clustered_{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort_cols) \
+    ordered = df.repartitionByRange(*sort_cols, "sales_id")
+    ordered.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort_cols) \
         .option("path", path).format("parquet").saveAsTable(name)
     return name
