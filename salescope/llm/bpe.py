@@ -9,13 +9,15 @@ each text is put together by position. Decoding looks up every id's bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 import zstandard
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that the public rank files are used with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TEXTS_AT_ONCE = 500  # texts whose ids are decoded and digested together
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what \s matches in it
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
@@ -114,13 +117,15 @@ def _reassembled(texts: pa.Table, words: pa.Table, buckets: int) -> pa.Table:
         pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))})
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None,
+           then: Callable[[pa.Table], pa.Table] | None = None, schema: str = "doc_id long, ids array<int>") -> DataFrame:
     """(doc_id, ids) per row of ``docs`` (doc_id, text): the text's token ids in order.
 
     Special tokens are ordinary text. Null and empty texts have no ids; repeated rows and
     null doc_ids stay; an empty table gives an empty one. ``docs`` is read twice and must
     be a stored table. ``buckets`` (by default the number of shuffle partitions) says over
-    how many tasks the distinct words are spread.
+    how many tasks the distinct words are spread. ``then`` turns each table of doc_id and
+    ids into one of ``schema`` right where it is made, for results smaller than the ids.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -139,37 +144,64 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], buckets: int | None = None)
             .append_column("lengths", pa.array([_packed(part.value_lengths().to_numpy()) for part in own], pa.binary()))
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _reassembled(texts, words, buckets)
+        table = _reassembled(texts, words, buckets)
+        return then(table) if then else table
 
     words = _word_lists(docs, buckets).groupBy("bucket") \
         .applyInArrow(encoded, "block long, content long, bucket int, ids binary, lengths binary")
-    return _positions(docs, buckets).groupBy("block").cogroup(words.groupBy("block")) \
-        .applyInArrow(put_together, "doc_id long, ids array<int>")
+    return _positions(docs, buckets).groupBy("block").cogroup(words.groupBy("block")).applyInArrow(put_together, schema)
+
+
+def _token_bytes(ranks: dict[bytes, int]) -> list[bytes | None]:
+    """The bytes of each token, by id."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return [by_id.get(i) for i in range(max(by_id, default=-1) + 1)]
+
+
+def decode(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes that each list of token ids stands for, from the ``table`` of token bytes."""
+    tokens = table.take(lists.flatten())  # one after another in memory, so texts are slices
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    edges = np.frombuffer(tokens.buffers()[1], np.int32)[np.append(0, ends).astype(np.int64)] \
+        if len(tokens) else np.zeros(len(lists) + 1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges.tobytes()),
+                                                           tokens.buffers()[2] or pa.py_buffer(b"")])
 
 
 def decoded(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
     """The bytes that a column of token ids stands for (null ids: no bytes)."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    shared = spark.sparkContext.broadcast([by_id.get(i) for i in range(max(by_id, default=-1) + 1)])
+    shared = spark.sparkContext.broadcast(_token_bytes(ranks))
 
     @F.arrow_udf("binary")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(shared.value, pa.binary())
         for lists in batches:
-            tokens = table.take(lists.flatten())  # one after another in memory, so texts are slices
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            edges = np.frombuffer(tokens.buffers()[1], np.int32)[np.append(0, ends).astype(np.int64)] \
-                if len(tokens) else np.zeros(len(lists) + 1, np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges.tobytes()),
-                                                                  tokens.buffers()[2] or pa.py_buffer(b"")])
+            yield decode(lists, table)
 
     return of(ids)
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of ids and of what they decode to."""
-    ids = encode(docs, ranks)
-    back = ids.withColumn("bytes", decoded(F.col("ids"), ranks, docs.sparkSession))
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("bytes", 256).alias("decoded_sha256"))
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of ids and of what they decode to.
+
+    Ids are digested as decimal numbers joined by commas.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
+
+    def sha256(values: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(v.as_buffer() or b"").hexdigest() for v in values], pa.string())
+
+    def digests(encoded: pa.Table) -> pa.Table:
+        table, parts = pa.array(shared.value, pa.binary()), []
+        for at in range(0, max(1, len(encoded)), TEXTS_AT_ONCE):
+            part = encoded.slice(at, TEXTS_AT_ONCE)
+            lists = part["ids"].combine_chunks()
+            sizes = lists.value_lengths()
+            edges = pa.array(np.append(0, np.cumsum(sizes.to_numpy())), pa.int32())
+            numbers = pc.binary_join(pa.ListArray.from_arrays(edges, lists.flatten().cast(pa.string())), ",")
+            parts.append(pa.table({"doc_id": part["doc_id"], "n_tokens": sizes.cast(pa.int64()),
+                                   "ids_sha256": sha256(numbers), "decoded_sha256": sha256(decode(lists, table))}))
+        return pa.concat_tables(parts)
+
+    return encode(docs, ranks, then=digests,
+                  schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

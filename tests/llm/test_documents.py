@@ -142,6 +142,7 @@ def test_tokens_equal_those_of_whole_texts(docs, nothing):
     back = {r.doc_id: r for r in bpe.round_trip(docs, ranks).collect() if r.doc_id is not None}
     assert all(back[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS))
     assert bpe.encode(nothing, ranks).collect() == []
+    assert bpe.round_trip(nothing, ranks).collect() == []
 
 
 def test_language_of_known_and_unseen_words(spark, docs):
