@@ -10,6 +10,8 @@ the defaults of the original analyses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -291,29 +293,23 @@ def numeric_summary(spark: SparkSession, tables_dir: str | RetailTables) -> Data
 def orphan_key_audit(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     """Sales whose product, seller or customer key is NULL or has no dimension row.
 
-    Each key is first counted per value (map-side partial aggregation), and only
-    those per-key counts meet the dimension table.
+    One pass over the fact counts every key value (map-side partial aggregation), and
+    only those counts meet the dimension tables.
     """
     t = _tables(spark, tables_dir)
-    sales = t.sales.select("sales_id", "product_id", "salesperson_id", "customer_id")
-    checks = [("product_id", t.products.select(F.col("product_id").alias("_k"))),
-              ("salesperson_id", t.employees.select(F.col("employee_id").alias("_k"))),
-              ("customer_id", t.customers.select(F.col("customer_id").alias("_k")))]
-    parts = []
-    for key, dim in checks:
-        per_key = sales.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        matched = per_key.join(dim.withColumn("_m", F.lit(True)), "_k", "left")
-        orphan = F.col("_k").isNotNull() & F.col("_m").isNull()
-        parts.append(matched.agg(
-            F.lit(key).alias("key_column"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("sales"),
-            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_sales"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_sales"),
-            F.count_if(orphan).alias("orphan_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    dimensions = {"product_id": t.products.select("product_id"), "salesperson_id": t.employees.select("employee_id"),
+                  "customer_id": t.customers.select("customer_id")}
+    known = reduce(DataFrame.union, [dim.toDF("key").select(F.lit(name).alias("key_column"), "key", F.lit(True).alias("found"))
+                                     for name, dim in dimensions.items()])
+    keys = F.array(*[F.struct(F.lit(name).alias("key_column"), F.col(name).alias("key")) for name in dimensions])
+    counts = t.sales.select(F.inline(keys)).groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("n"))
+    # Every key column gets a row, also without any sale.
+    none = spark.createDataFrame([(name, None, 0) for name in dimensions], "key_column string, key long, n long")
+    orphan = F.col("key").isNotNull() & F.col("found").isNull()
+    counted = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+    return counts.union(none).join(known, ["key_column", "key"], "left").groupBy("key_column").agg(
+        F.sum("n").cast("long").alias("sales"), counted(F.col("key").isNull()).alias("null_sales"),
+        counted(orphan).alias("orphan_sales"), F.count_if(orphan).alias("orphan_keys"))
 
 
 # ------------------------------------------------------ features, encoding
@@ -341,23 +337,30 @@ def feature_table(spark: SparkSession, tables_dir: str | RetailTables) -> DataFr
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
-    return features.one_hot_encode(_features(_tables(spark, tables_dir)))
+    """Indicator columns for the kinds of product that have sold."""
+    t = _tables(spark, tables_dir)
+    sold = t.products.join(t.raw_sales.select("product_id").distinct(), "product_id", "left_semi")
+    return features.one_hot_encode(features.product_kinds(t.sales, t.products), features.one_hot_levels(sold))
 
 
 def label_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
-    return features.label_encode(_features(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return features.label_encode(features.label_inputs(t.sales, t.products, t.employees))
 
 
 def label_mapping(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
-    return features.label_mapping(_features(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return features.label_mapping(features.label_inputs(t.sales, t.products, t.employees))
 
 
 def target_encode(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
-    return features.target_encode(_features(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return features.target_encode(features.category_amounts(t.sales, t.products, t.categories))
 
 
 def category_revenue_profile(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
-    return features.category_revenue_profile(_features(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return features.category_revenue_profile(features.category_amounts(t.sales, t.products, t.categories))
 
 
 def model_dataset(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None) -> DataFrame:

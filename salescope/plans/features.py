@@ -21,6 +21,7 @@ from salescope.plans.outliers import outlier_flag
 from salescope.plans.pricing import priced_sales
 from salescope.plans.reference_sql import (FEATURES, LABELS, SALES, label_code_sql, one_hot_sql,
                                            whole_years_sql)
+from salescope.session import stage
 
 FEATURE_COLUMNS = [
     "sales_id", "product_id", "product_class", "resistant", "is_allergic", "category_id", "category_name",
@@ -95,6 +96,29 @@ def feature_table(sales: DataFrame, products: DataFrame, categories: DataFrame,
 
 # ------------------------------------------------------------------ encodings
 
+def product_kinds(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``sales_id`` and the columns that get indicators."""
+    return sales.select("sales_id", "product_id") \
+        .join(products.select("product_id", *ONE_HOT_COLUMNS), "product_id", "left").drop("product_id")
+
+
+def label_inputs(sales: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
+    """``sales_id`` and the columns that get label codes."""
+    staff = employees.select(F.col("employee_id").alias("salesperson_id"), "gender")
+    return sales.select("sales_id", "product_id", "salesperson_id", "sales_date") \
+        .join(products.select("product_id", "is_allergic"), "product_id", "left") \
+        .join(staff, "salesperson_id", "left") \
+        .select("sales_id", "gender", day_type("sales_date").alias("day_type"), "is_allergic")
+
+
+def category_amounts(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``sales_id, category_name, amount`` per sale."""
+    named = products.select("product_id", "category_id") \
+        .join(categories.select("category_id", "category_name"), "category_id", "left").drop("category_id")
+    return priced_sales(sales, products).join(named, "product_id", "left") \
+        .select("sales_id", "category_name", "amount")
+
+
 def one_hot_levels(features: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> dict[str, list[str]]:
     """The sorted distinct non-NULL levels of each column.
 
@@ -117,9 +141,9 @@ def one_hot_columns(levels: dict[str, list[str]]) -> list:
             for c, values in levels.items() for v in values]
 
 
-def one_hot_encode(features: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> DataFrame:
+def one_hot_encode(features: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """``sales_id`` and one indicator column per level of each column."""
-    return features.select("sales_id", *one_hot_columns(one_hot_levels(features, columns)))
+    return features.select("sales_id", *one_hot_columns(levels))
 
 
 def label_mapping(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
@@ -148,8 +172,13 @@ def apply_label_codes(df: DataFrame, mapping: DataFrame, columns: Sequence[str]
 
 
 def label_encode(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """``sales_id`` and the code of each label column."""
-    coded = apply_label_codes(features.select("sales_id", *columns), label_mapping(features, columns), columns)
+    """``sales_id`` and the code of each label column.
+
+    The fitted codes are stored first, so the planner knows how small they are and the
+    sales are never shuffled by label.
+    """
+    mapping = stage(label_mapping(features, columns), "label_codes")
+    coded = apply_label_codes(features.select("sales_id", *columns), mapping, columns)
     return coded.select("sales_id", *columns)
 
 
@@ -165,9 +194,12 @@ def apply_target_encoding(df: DataFrame, means: DataFrame, column: str = TARGET_
 
 
 def target_encode(features: DataFrame, column: str = TARGET_COLUMN, target: str = "amount") -> DataFrame:
-    """``sales_id, <column>, <column>_target_encoded``; each row's own target counts."""
-    return apply_target_encoding(features.select("sales_id", column, target),
-                                 category_means(features, column, target), column) \
+    """``sales_id, <column>, <column>_target_encoded``; each row's own target counts.
+
+    The fitted means are stored first, like the codes of :func:`label_encode`.
+    """
+    means = stage(category_means(features, column, target), "category_means")
+    return apply_target_encoding(features.select("sales_id", column), means, column) \
         .select("sales_id", column, f"{column}_target_encoded")
 
 

@@ -19,6 +19,7 @@ from salescope.operators.windows import first_per_group
 from salescope.plans.reference_sql import SALES, hundredths, label
 from salescope.session import stage
 
+
 def seller_units_summary(sales: DataFrame) -> DataFrame:
     """Units per (product_id, salesperson_id), NULL seller included as its own group."""
     return sales.where(F.col("product_id").isNotNull()) \
@@ -31,12 +32,12 @@ def product_units(sales: DataFrame) -> DataFrame:
         .groupBy("product_id").agg(F.sum("quantity").alias("total_units"))
 
 
-def _top(units: DataFrame, products: DataFrame, k: int) -> DataFrame:
+def _top(units: DataFrame, products: DataFrame, k: int, *more: str) -> DataFrame:
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
     return units.join(products.select("product_id", "product_name"), "product_id") \
         .orderBy(F.desc("total_units"), F.asc("product_id")).limit(k) \
-        .select("product_id", "product_name", "total_units")
+        .select("product_id", "product_name", "total_units", *more)
 
 
 def top_products(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -104,25 +105,33 @@ def seller_concentration(sales: DataFrame, products: DataFrame, employees: DataF
                          (F.col("share_pct") > F.lit(float(threshold_pct))).alias("exceeds_threshold"))
 
 
+def _buyers(sales: DataFrame) -> DataFrame:
+    """Units per (product_id, customer_id) pair; a NULL product or customer forms pairs too."""
+    return sales.groupBy("product_id", "customer_id").agg(F.sum("quantity").alias("units"))
+
+
+def _top_with_customers(buyers: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The top-k products with their distinct non-NULL customers, from :func:`_buyers` pairs."""
+    per_product = buyers.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("units").alias("total_units"), F.count("customer_id").alias("unique_customers"))
+    return _top(per_product, products, k, "unique_customers").drop("total_units")
+
+
 def product_unique_customers(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Distinct non-NULL customers of each top-k product.
 
-    The fact is filtered to the top products by a broadcast semi-join before the
-    distinct count, so only their sales are shuffled.
+    Units and customers both come from one aggregate by product and customer, so the
+    fact is read once and a hot product is spread over its customers.
     """
-    top = top_products(sales, products, k)
-    buyers = sales.join(top.select("product_id"), "product_id", "left_semi") \
-        .groupBy("product_id").agg(F.count_distinct("customer_id").alias("unique_customers"))
-    return top.join(buyers, "product_id", "left").select(
-        "product_id", "product_name", F.coalesce("unique_customers", F.lit(0)).alias("unique_customers"))
+    return _top_with_customers(_buyers(sales), products, k)
 
 
 def customer_reach(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Share of all buying customers reached by each top-k product."""
-    reach = product_unique_customers(sales, products, k)
-    total = sales.select(F.count_distinct("customer_id")).scalar()
+    buyers = stage(_buyers(sales), "buyers")
+    total = buyers.select(F.count_distinct("customer_id")).scalar()
     hundredths = percent_hundredths("unique_customers", "total_customers")
-    return reach.withColumn("total_customers", total).select(
+    return _top_with_customers(buyers, products, k).withColumn("total_customers", total).select(
         "product_id", "product_name", "unique_customers", "total_customers",
         hundredths_to_pct(hundredths).alias("reach_pct"), hundredths_label(hundredths).alias("reach_label"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ SESSION_DEFAULTS = {
 }
 
 
+_staged: list[str] = []  # tables written by this process and not yet released
+
+
 def build_session(master: str | None = None, app_name: str = "salescope",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults.
@@ -71,5 +76,21 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/salescope/staged/{name}-{uuid.uuid4().hex[:12]}"
+    _staged.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged_tables_released(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the tables that :func:`stage` wrote inside it.
+
+    Use the results (write, count or collect them) before leaving the block.
+    """
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        while len(_staged) > before:
+            path = spark._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

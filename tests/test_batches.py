@@ -1,12 +1,14 @@
 """Feeds that arrive in several batches, odd feed ids, many levels, and bucket order."""
 
 import glob
+import os
 import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from salescope import jobs
+from salescope import jobs, session
+from salescope.operators import windows
 from salescope.plans import features, ingest
 from salescope.sources.sinks import clustered_sales
 from salescope.sources.tables import FEED_SCHEMA, SALES_SCHEMA
@@ -72,3 +74,33 @@ def test_files_of_a_bucket_hold_separate_sorted_ranges(spark, work_dir):
     for ranges in buckets.values():
         ranges.sort()
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_hot_product_is_cut_by_rows_not_by_id(spark, monkeypatch):
+    stored = {}
+
+    def kept(df, name):
+        stored[name] = session.stage(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(windows, "stage", kept)
+    rows = spark.range(800).select(F.when(F.col("id") == 799, 10 ** 17).otherwise(F.col("id")).alias("sales_id"),
+                                   F.lit(1).alias("product_id"), F.lit(1).alias("quantity"))
+    found = windows.first_crossing(rows, "product_id", "sales_id", "quantity", 500, blocks=8).collect()
+    assert [(r.product_id, r.total, r.sales_id) for r in found] == [(1, 501, 500)]
+    sizes = [r["count"] for r in stored["crossing_events"].groupBy("_block").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
+
+
+def test_encoders_read_only_their_tables(spark):
+    for job in (jobs.label_encode, jobs.target_encode, jobs.one_hot_encode, jobs.category_revenue_profile):
+        files = " ".join(job(spark, data_dir("sf0.001")).inputFiles())
+        assert "retail_sales" in files and "customer_accounts" not in files and "cities" not in files
+
+
+def test_staged_tables_are_released(spark):
+    with session.staged_tables_released(spark):
+        table = session.stage(spark.range(5), "numbers")
+        path = table.inputFiles()[0].removeprefix("file://")
+        assert table.count() == 5 and os.path.exists(path)
+    assert not os.path.exists(path)

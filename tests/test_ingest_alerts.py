@@ -34,11 +34,11 @@ def test_alerts_at_lower_thresholds(spark, scale, threshold):
     assert_matches_sql(jobs.incremental_alerts(spark, d, threshold), alerts.incremental_alerts_sql(threshold), d)
 
 
-def test_small_block_span_gives_same_crossings(spark):
+def test_many_blocks_give_same_crossings(spark):
     d = data_dir("sf0.01")
     t = jobs._tables(spark, d)
     wide = alerts.threshold_crossings(t.sales, t.products, 1000)
-    narrow = alerts.threshold_crossings(t.sales, t.products, 1000, block_span=37)
+    narrow = alerts.threshold_crossings(t.sales, t.products, 1000, blocks=37)
     assert_rows_equal([tuple(r) for r in narrow.collect()], [tuple(r) for r in wide.collect()])
 
 
@@ -47,7 +47,7 @@ def test_alert_rule_edges(spark):
         [(1, 1, 6), (2, 2, 10), (3, 1, 4), (4, 1, 1), (5, 1, 5), (6, None, 50), (7, 3, 20), (8, 3, -30), (9, 3, 30)],
         "sales_id long, product_id long, quantity long").withColumn("sales_date", F.lit(None).cast("timestamp_ntz"))
     products = spark.createDataFrame([(1, "A"), (2, "B")], "product_id long, product_name string")
-    rows = {r.product_id: r for r in alerts.threshold_crossings(sales, products, 10, block_span=2).collect()}
+    rows = {r.product_id: r for r in alerts.threshold_crossings(sales, products, 10, blocks=2).collect()}
     # A passes 10 at sale 4 (total 11); B reaches exactly 10 and never passes; product 3
     # passes at sale 7 and the later return does not withdraw it; NULL products never alert.
     assert set(rows) == {1, 3}

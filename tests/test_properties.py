@@ -70,15 +70,15 @@ events = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.one_of(st.none(
 
 
 @SETTINGS
-@given(rows=events, threshold=st.integers(0, 120), span=st.one_of(st.none(), st.integers(1, 20)),
+@given(rows=events, threshold=st.integers(0, 120), blocks=st.one_of(st.none(), st.integers(1, 20)),
        spacing=st.sampled_from([1, 7, 10 ** 12]))
-def test_first_crossing_matches_replay(spark, rows, threshold, span, spacing):
+def test_first_crossing_matches_replay(spark, rows, threshold, blocks, spacing):
     # Product 1 is made hot on purpose: it gets every third event. Sparse ids test
-    # the block sizing.
+    # that blocks are cut by rows, not by id.
     data = [((i + 1) * spacing, 1 if i % 3 == 0 else p, q) for i, (p, q) in enumerate(rows)]
     df = spark.createDataFrame(data, "sales_id long, product_id long, quantity long")
     got = {r.product_id: (r.total, r.sales_id)
-           for r in first_crossing(df, "product_id", "sales_id", "quantity", threshold, block_span=span).collect()}
+           for r in first_crossing(df, "product_id", "sales_id", "quantity", threshold, blocks=blocks).collect()}
     expected, running = {}, {}
     for sid, p, q in data:
         if p is None:
