@@ -501,20 +501,13 @@ def alert_log_append(spark: SparkSession, tables_dir: str | RetailTables, thresh
 FEED_FILES = "sale_feed*"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _start_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
-                         files_per_trigger: int) -> list:
+                         files_per_trigger: int, follow_up=None) -> list:
     """Start the feed ingest streams (they stop once the landed files are processed)."""
     source = feed_source or f"{t.tables_dir.rstrip('/')}/{FEED_FILES}.{t.fmt}"
     feed = ingest_stream.feed_stream(spark, source, files_per_trigger, t.fmt)
     history = t.raw_sales.select("sales_id")
-    return ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints")
+    return ingest_stream.start_sales_ingest(feed, history, out, f"{out}/_checkpoints", follow_up=follow_up)
 
 
 def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_source: str | None,
@@ -535,33 +528,29 @@ def _write_once(spark: SparkSession, build, path: str) -> DataFrame:
 
 
 def streaming_sale_ingest(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
-                          feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                          feed_source: str | None = None, files_per_trigger: int = ingest_stream.FILES_PER_TRIGGER) -> DataFrame:
     """Stream the landing feed into the sales table: quarantine bad lines, append each
     new sale once. Rerunning with the same ``output_dir`` resumes from its checkpoint."""
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "streaming_sale_ingest")
     appended = _run_stream_ingest(spark, t, out, feed_source, files_per_trigger)
-    return _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).select(*SALES_COLUMNS)
+    return ingest_stream.appended_sales(spark, appended).select(*SALES_COLUMNS)
 
 
 def streaming_alerts(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD,
                      output_dir: str | None = None, feed_source: str | None = None,
-                     files_per_trigger: int = 1) -> DataFrame:
+                     files_per_trigger: int = ingest_stream.FILES_PER_TRIGGER) -> DataFrame:
     """Stream the feed and raise threshold alerts continuously, seeded with history."""
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "streaming_alerts")
-    ingesting = _start_stream_ingest(spark, t, out, feed_source, files_per_trigger)
-    # The history seeds do not depend on the feed: compute them while it is ingested.
     seeds = _write_once(spark, lambda: alert_stream.alert_seeds(_history_events(t), t.products, threshold),
                         f"{out}/alert_seeds")
-    ingest_stream.await_all(ingesting)
-    appended = f"{out}/appended_sales"
-    if _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
-        return spark.createDataFrame([], alerts.ALERT_LOG_SCHEMA).select(*alerts.ALERT_COLUMNS)
-    sales = ingest_stream.appended_stream(spark, appended)
-    ingest_stream.await_all([alert_stream.start_alert_stream(
-        sales, seeds, t.products, threshold, f"{out}/alerts", f"{out}/_checkpoints/alerts")])
-    return _read_or_empty(spark, f"{out}/alerts", alert_stream.ALERT_TABLE_SCHEMA).select(*alerts.ALERT_COLUMNS)
+
+    def raise_alerts(sales: DataFrame, epoch: int) -> None:
+        alert_stream.append_alerts(sales, epoch, seeds, t.products, threshold, f"{out}/alerts")
+
+    ingest_stream.await_all(_start_stream_ingest(spark, t, out, feed_source, files_per_trigger, raise_alerts))
+    return alert_stream.stored_alerts(spark, f"{out}/alerts").select(*alerts.ALERT_COLUMNS)
 
 
 def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name: str, output_dir: str | None,
@@ -576,7 +565,7 @@ def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name:
                 result)
     ingest_stream.await_all(ingesting)
     appended = f"{out}/appended_sales"
-    if not _read_or_empty(spark, appended, ingest_stream.APPENDED_SCHEMA).isEmpty():
+    if not ingest_stream.appended_sales(spark, appended).isEmpty():
         streamed = aggregate(t, ingest_stream.appended_stream(spark, appended))
         ingest_stream.await_all([totals_stream.start_merged_totals(
             streamed, seed_path, merge, result, f"{out}/_checkpoints/{name}")])
@@ -584,14 +573,14 @@ def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name:
 
 
 def streaming_product_units(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
-                            feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                            feed_source: str | None = None, files_per_trigger: int = ingest_stream.FILES_PER_TRIGGER) -> DataFrame:
     """Running units, sale count and last sale time per product over history plus the feed."""
     return _streamed_totals(spark, tables_dir, "product_units", output_dir, feed_source, files_per_trigger,
                             lambda t, s: totals_stream.product_units(s), totals_stream.merge_product_units)
 
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
-                            feed_source: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                            feed_source: str | None = None, files_per_trigger: int = ingest_stream.FILES_PER_TRIGGER) -> DataFrame:
     """Revenue per calendar day over history plus the feed; late sales land in their own day."""
     return _streamed_totals(spark, tables_dir, "daily_revenue", output_dir, feed_source, files_per_trigger,
                             lambda t, s: totals_stream.daily_amounts(s, t.products), totals_stream.merge_daily)

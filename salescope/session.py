@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,7 +22,14 @@ SESSION_DEFAULTS = {
 }
 
 
-_staged: list[str] = []  # tables written by this process and not yet released
+class _Staged(threading.local):
+    """Tables written by this thread and not yet released."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_staged = _Staged()
 
 
 def build_session(master: str | None = None, app_name: str = "salescope",
@@ -66,31 +74,32 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/salescope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, name: str = "stage", reader: SparkSession | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and return the
     stored table.
 
     Used to pin a result that later steps read several times (or that must not
     change once written elsewhere): it cuts the lineage in one job, where an eager
-    RDD checkpoint of an uncached input computes it twice.
+    RDD checkpoint of an uncached input computes it twice. ``reader`` is the session
+    that reads the table back, by default that of ``df``.
     """
-    spark = df.sparkSession
+    spark = reader or df.sparkSession
     path = f"{checkpoint_root(spark)}/salescope/staged/{name}-{uuid.uuid4().hex[:12]}"
-    _staged.append(path)
+    _staged.paths.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 @contextmanager
 def staged_tables_released(spark: SparkSession) -> Iterator[None]:
-    """Delete, when the block ends, the tables that :func:`stage` wrote inside it.
+    """Delete, when the block ends, the tables that :func:`stage` wrote inside it in this thread.
 
     Use the results (write, count or collect them) before leaving the block.
     """
-    before = len(_staged)
+    before = len(_staged.paths)
     try:
         yield
     finally:
-        while len(_staged) > before:
-            path = spark._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        while len(_staged.paths) > before:
+            path = spark._jvm.org.apache.hadoop.fs.Path(_staged.paths.pop())
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
