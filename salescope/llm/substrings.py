@@ -1,12 +1,17 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across documents, cut word by word.
 
-A gear hash rolls over each text. Words at which it is lowest among their neighbours end
-a chunk, so equal passages are cut alike wherever they stand. Chunks are compared by
-digest; a run of repeated chunks that is long enough goes from all documents but the first.
+A passage repeats if a window of MIN_WORDS successive words or more stands earlier as well.
+Every window is known by its anchor, the lowest hash among the short word groups in it, so
+equal windows have equal anchors wherever they stand. Neighbouring windows with one anchor
+form a run. Runs are compared as a whole; only where runs of an anchor differ, as at the
+ends of a passage, are their windows compared one by one.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,93 +20,152 @@ from pyspark.sql import functions as F
 
 from salescope.session import stage
 
-GEAR = np.array([xxhash.xxh32_intdigest(bytes([i]), 42) for i in range(256)], np.uint32)  # a random number per byte
-REACH = 4        # words on either side that a cut's hash must undercut
-MIN_WORDS = 20   # words that a run of repeated chunks must have to be removed
-SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
-
-
-def chunk_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(end, words) of each chunk of UTF-8 bytes; scripts without spaces count characters."""
-    after = np.append(data[1:], 32)
-    ends = np.flatnonzero((SPACE[after] & ~SPACE[data]) | (after >= 0xE0))
-    if not len(ends):
-        return np.array([len(data)]), np.array([0])
-    hashes = GEAR[data]
-    for step in (1, 2, 4, 8):  # sums the last 16 bytes, each shifted by its distance
-        rolled = hashes.copy()
-        rolled[step:] += hashes[:-step] << np.uint32(step)
-        hashes = rolled
-    own = hashes[ends].astype(np.int64)
-    lowest = np.ones(len(own), bool)
-    for step in range(1, REACH + 1):
-        lowest[step:] &= own[step:] < own[:-step]
-        lowest[:-step] &= own[:-step] <= own[step:]
-        lowest[:step] = lowest[-step:] = False
-    cuts = np.flatnonzero(lowest)
-    return np.append(ends[cuts] + 1, len(data)), np.diff(np.append(cuts + 1, len(ends)), prepend=0)
-
-
-def chunk_digests(text: str | None) -> list[int]:
-    """A signed 64-bit digest per chunk, white space at its ends aside."""
-    data = (text or "").encode("utf-8", "surrogatepass")
-    if not data:
-        return []
-    ends, _ = chunk_ends(np.frombuffer(data, np.uint8))
-    digests = [xxhash.xxh3_64_digest(data[i:j].strip()) for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
-    return np.frombuffer(b"".join(digests), ">i8").tolist()
-
-
-def without_runs(text: str | None, repeated: list[int] | None, min_words: int = MIN_WORDS) -> str | None:
-    """``text`` without runs of ``repeated`` chunks (by number) of at least ``min_words`` words."""
-    if not text or not repeated:
+MIN_WORDS = 20   # words that a repeated passage must have to be removed
+WORD = re.compile(r"[^\s\u0800-\U0010ffff]+|[^\s\0-\u07ff]")  # from U+0800 on, each character is a word
+ODD = np.uint64(0x9E3779B97F4A7C15)
+RUN = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+WINDOW = pa.struct([("window", pa.int64()), ("start", pa.int32())])
+
+
+def _over(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over every ``size`` successive values, by joining ever wider stretches."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = join(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _in_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a ^ (a >> np.uint64(29))) * ODD + b
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    words = WORD.findall(text or "")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _stretches(marked: np.ndarray) -> np.ndarray:
+    """(start, stop) of each stretch of true values."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+
+
+def own_repeats(windows: np.ndarray, min_words: int) -> np.ndarray:
+    """(start, stop) words of passages that stand earlier in the same text, without overlap."""
+    ordered = np.sort(windows)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.empty((0, 2), np.int64)
+    _, first, which = np.unique(windows, return_index=True, return_inverse=True)
+    return _stretches(np.arange(len(windows)) - first[which] >= min_words) + [0, min_words - 1]
+
+
+def window_runs(text: str | None, min_words: int = MIN_WORDS) -> np.ndarray:
+    """(anchor, content, start, stop) of each run of windows; start and stop count words.
+
+    Passages that repeat within the text follow, with 0 as anchor and content.
+    """
+    words = word_hashes(text)
+    if len(words) < min_words:
+        return np.empty((0, 4), np.int64)
+    windows = _over(words, min_words, _in_order)
+    group = max(1, min_words * 2 // 5)
+    anchors = _over(_over(words, group, _in_order), min_words - group + 1, np.minimum)
+    starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    content = np.add.reduceat(windows, starts)
+    runs = np.column_stack([anchors[starts].view(np.int64), content.view(np.int64), starts,
+                            np.append(starts[1:], len(windows)) + min_words - 1])
+    own = own_repeats(windows, min_words)
+    return np.vstack([runs, np.column_stack([np.zeros((len(own), 2), np.int64), own])]) if len(own) else runs
+
+
+def without_words(text: str | None, passages: list[tuple[int, int]] | None) -> str | None:
+    """``text`` without the words of ``passages``, (start, stop) each, and the white space after them."""
+    if not text or not passages:
         return text
-    data = text.encode("utf-8", "surrogatepass")
-    ends, words = chunk_ends(np.frombuffer(data, np.uint8))
-    marked = np.zeros(len(ends) + 2, bool)
-    marked[np.array(repeated) + 1] = True
-    edges = np.flatnonzero(marked[1:] != marked[:-1]).reshape(-1, 2)
-    starts = np.append(0, ends)
+    starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+    edges = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(edges, [start for start, _ in passages], 1)
+    np.add.at(edges, [stop for _, stop in passages], -1)
     kept, at = [], 0
-    for first, last in edges.tolist():
-        if words[first:last].sum() >= min_words:
-            kept.append(data[at:starts[first]])
-            at = starts[last]
-    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
+    for start, stop in _stretches(np.cumsum(edges) > 0).tolist():
+        kept.append(text[at:starts[start]])
+        at = starts[stop]
+    return "".join([*kept, text[at:]])
 
 
-def _digest_column(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
+def _lists(tables: list[np.ndarray], kind: pa.StructType) -> pa.Array:
+    """One list of structs per table, its columns as fields."""
+    rows = np.vstack([np.empty((0, kind.num_fields), np.int64), *tables])
+    fields = [pa.array(rows[:, i]).cast(kind.field(i).type) for i in range(kind.num_fields)]
+    ends = np.cumsum([0, *map(len, tables)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(kind)))
+
+
+def _run_column(text: Column, min_words: int) -> Column:
+    @F.arrow_udf("array<struct<anchor:bigint,content:bigint,start:int,stop:int>>")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([chunk_digests(t.as_py()) for t in texts], pa.list_(pa.int64()))
+        return _lists([window_runs(t.as_py(), min_words) for t in texts], RUN)
 
     return of(text)
 
 
-def _cut_column(text: Column, repeated: Column, min_words: int) -> Column:
+def _window_column(text: Column, starts: Column, stops: Column, min_words: int) -> Column:
+    """Hash and first word of every window in the runs from ``starts`` to ``stops``."""
+
+    @F.arrow_udf("array<struct<window:bigint,start:int>>")
+    def of(texts: pa.Array, begin: pa.Array, end: pa.Array) -> pa.Array:
+        found = []
+        for text, first, last in zip(texts, begin, end):
+            windows = _over(word_hashes(text.as_py()), min_words, _in_order).view(np.int64)
+            at = np.concatenate([np.arange(i, j - min_words + 1) for i, j in zip(first.as_py(), last.as_py())])
+            found.append(np.column_stack([windows[at], at]))
+        return _lists(found, WINDOW)
+
+    return of(text, starts, stops)
+
+
+def _cut_column(text: Column, starts: Column, stops: Column) -> Column:
     @F.arrow_udf("string")
-    def of(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        return pa.array([without_runs(t.as_py(), r.as_py(), min_words) for t, r in zip(texts, runs)], pa.string())
+    def of(texts: pa.Array, begin: pa.Array, end: pa.Array) -> pa.Array:
+        return pa.array([without_words(t.as_py(), i.is_valid and [*zip(i.as_py(), j.as_py())])
+                         for t, i, j in zip(texts, begin, end)], pa.string())
+
+    return of(text, starts, stops)
+
 
-    return of(text, repeated)
+def _repeated(places: DataFrame, by: str, *more: Column) -> DataFrame:
+    """The values of ``by`` that stand in several places, with the ``first`` document of each."""
+    return places.groupBy(by).agg(F.min(F.struct("doc", "_key")).alias("first"), F.count("*").alias("n"), *more) \
+        .where("n > 1").drop("n")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; other columns and all rows stay.
 
-    The first document by doc_id keeps a passage (rows without one come last), and within
-    a document its first occurrence stays. Rows equal in doc_id and text are treated
-    alike. Null and empty texts stay as they are; a text that only repeats others becomes
-    empty.
+    Passages of ``min_words`` words or more are found wherever they stand and cut to their
+    last word. The first document by doc_id keeps a passage (rows without one come last),
+    and within a document its first occurrence stays. Rows equal in doc_id and text are
+    treated alike. Null and empty texts stay as they are; a text that only repeats others
+    becomes empty.
     """
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.coalesce("text", F.lit("")))
-    cut = stage(docs.select(key.alias("_key"), F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc"),
-                            _digest_column(F.col("text")).alias("digests")), "chunks")
-    chunks = cut.select("_key", "doc", F.posexplode("digests").alias("nth", "digest"))
-    shared = chunks.groupBy("digest").agg(F.min(F.struct("doc", "_key", "nth")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "first")
-    repeated = chunks.join(shared, "digest").where(F.struct("doc", "_key", "nth") != F.col("first")) \
-        .groupBy("_key").agg(F.collect_set("nth").alias("_repeated"))
-    columns = [_cut_column(F.col("text"), F.col("_repeated"), min_words).alias(c) if c == "text" else F.col(f"`{c}`")
+    texts = docs.select(key.alias("_key"), F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc"), "text")
+    later = F.struct("doc", "_key") != F.col("first")
+    runs = stage(texts.select("_key", "doc", _run_column(F.col("text"), min_words).alias("runs")), "runs") \
+        .select("_key", "doc", F.inline("runs"))
+    own = runs.where("anchor = 0 and content = 0").select("_key", "start", "stop")
+    runs = runs.where("anchor != 0 or content != 0")
+    shared = _repeated(runs, "anchor", (F.min("content") != F.max("content")).alias("differ"))
+    met = stage(runs.join(shared, "anchor").where(F.col("differ") | later).select("_key", "start", "stop", "differ"), "met")
+    unsure = met.where("differ").groupBy("_key").agg(F.collect_list(F.struct("start", "stop")).alias("at"))
+    windows = stage(texts.join(unsure, "_key").select(
+        "_key", "doc", _window_column(F.col("text"), F.col("at.start"), F.col("at.stop"), min_words).alias("windows")),
+        "windows").select("_key", "doc", F.inline("windows"))
+    passages = windows.join(_repeated(windows, "window"), "window").where(later) \
+        .select("_key", "start", (F.col("start") + min_words).alias("stop")) \
+        .union(met.where("not differ").select("_key", "start", "stop")).union(own) \
+        .groupBy("_key").agg(F.collect_list(F.struct("start", "stop")).alias("_cut"))
+    columns = [_cut_column(F.col("text"), F.col("_cut.start"), F.col("_cut.stop")).alias(c) if c == "text" else F.col(f"`{c}`")
                for c in docs.columns]
-    return docs.withColumn("_key", key).join(repeated, "_key", "left").select(*columns)
+    return docs.withColumn("_key", key).join(passages, "_key", "left").select(*columns)

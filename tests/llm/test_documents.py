@@ -89,11 +89,26 @@ def test_repeated_passage_stays_once(docs, nothing):
     assert substrings.without_repeats(nothing).collect() == []
 
 
-def test_chunks_cover_the_text_and_resist_insertions():
+def test_repeated_passages_go_to_the_last_word(spark):
+    passages = [_text(n) for n in (20, 21, 25, 51, 60) * 12]
+    before = [f"{_text(25)} start{i}" for i in range(len(passages))]
+    after = [f"end{i} {_text(25)}" for i in range(len(passages))]
+    rows = [(i, f"{_text(30)} {p} {_text(30)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{before[i]} {p}\n{after[i]}") for i, p in enumerate(passages)]
+    rows += [(200, "la " * 100 + "once"), (201, _text(19)), (202, f"{passages[3]} {before[0]} {passages[3]}")]
+    found = {r.doc_id: r.text for r in
+             substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert all(found[i] == rows[i][1] for i in range(len(passages)))
+    for i in range(len(passages)):
+        assert found[100 + i].split() == f"{before[i]} {after[i]}".split()
+    assert found[200] == "la " * 20 + "once" and found[201] == rows[-2][1]
+    assert found[202] == ""
+
+
+def test_runs_resist_insertions():
     text = _text(2000)
-    before = substrings.chunk_digests(text)
-    after = substrings.chunk_digests("something new " + text)
-    assert len(set(before) - set(after)) <= 2
+    before, after = ({*map(tuple, substrings.window_runs(t)[:, :2].tolist())} for t in (text, "something new " + text))
+    assert len(before - after) <= 2
 
 
 def test_quality_measures_match_a_plain_count(docs, nothing):
