@@ -2,8 +2,10 @@
 
 The page is read once as a stream of events and cut into lines at block tags. Ratios of
 text to tags are smoothed along the page and split into a high and a low cluster; the
-innermost container that holds most of the high lines is the content region. All its
-lines belong to the text, so short paragraphs between long ones stay.
+innermost container that holds most of the high lines is the core of the content. The
+region around it is the enclosing article or main element, and any wider container whose
+other lines are mostly high too. All its lines belong to the text, so headings, leads and
+short paragraphs between long ones stay.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ SKIPPED_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
                           r"menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
                           r"subscribe|widget)(?:$|[\s_-])", re.I)
 BELL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-MOST = 0.8  # share of the high lines' text that the content region holds
+MOST = 0.8  # share of the high lines' text that the core of the content holds
 
 
 class PageLines(HTMLParser):
@@ -35,6 +37,7 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents = [-1]           # of each container; the page itself is container 0
+        self.kinds = [""]             # tag of each container
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, skipped
         self.texts: list[str] = []
         self.tags: list[int] = []
@@ -63,6 +66,7 @@ class PageLines(HTMLParser):
             skipped = tag in SKIPPED or tag not in ("article", "body", "html", "main") and bool(SKIPPED_NAME.search(names))
         if tag in CONTAINERS:
             self.parents.append(place)
+            self.kinds.append(tag)
             place = len(self.parents) - 1
         if skipped or tag in CONTAINERS:
             self.open.append((tag, place, skipped))
@@ -100,6 +104,19 @@ def high_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= border
 
 
+def widened(core: int, page: PageLines, held: np.ndarray, whole: np.ndarray) -> int:
+    """The container of all content around ``core``, by each container's text in high lines and in all."""
+    around = [core]
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    named = [place for kind in ("main", "article") for place in around if page.kinds[place] == kind]
+    region = named[-1] if named else core
+    for place in around[around.index(region) + 1:]:
+        if held[place] - held[region] > (whole[place] - whole[region]) / 2:
+            region = place
+    return region
+
+
 def main_text(html: str | None) -> str:
     """The page's content lines in order, joined by single spaces; "" for null or no text."""
     page = PageLines()
@@ -111,9 +128,11 @@ def main_text(html: str | None) -> str:
     chars = np.fromiter(map(len, page.texts), float, len(page.texts))
     high = high_lines(chars / np.maximum(1, page.tags))
     held = np.bincount(page.places, chars * high, len(page.parents))
+    whole = np.bincount(page.places, chars, len(page.parents))
     for place in range(len(held) - 1, 0, -1):
         held[page.parents[place]] += held[place]
-    region = max(place for place in range(len(held)) if held[place] >= MOST * held[0])
+        whole[page.parents[place]] += whole[place]
+    region = widened(max(place for place in range(len(held)) if held[place] >= MOST * held[0]), page, held, whole)
     inside = [False] * len(held)
     for place in range(region, len(held)):
         inside[place] = place == region or page.parents[place] >= region and inside[page.parents[place]]

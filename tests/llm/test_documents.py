@@ -214,3 +214,19 @@ def test_main_text_of_a_page():
     assert html_text.main_text(page) == ("Title & more A long first paragraph with many words in it, to be sure. Short. "
                                          "Another long paragraph that has many words in it.")
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
+
+
+def _paragraph(name, n):
+    return f"{name} " + "long words of a made-up page " * n
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>{lead}</p><div><p>{a}</p><p>{b}</p></div></article>",
+    "<main><h1>Title</h1><section><p>{lead}</p></section><section><p>{a}</p><p>{b}</p></section></main>",
+    "<main><article><h1>Title</h1><p>{lead}</p></article><article><p>{a}</p><p>{b}</p></article></main>",
+    "<div><div><h1>Title</h1><p>{lead}</p></div><div><p>{a}</p><p>{b}</p></div></div>"])
+def test_main_text_of_nested_and_split_articles(page):
+    parts = {"lead": _paragraph("lead", 5), "a": _paragraph("a", 20), "b": _paragraph("b", 20)}
+    links = "<div>" + "<a href=/x>Link</a><br>" * 12 + "</div>"
+    found = html_text.main_text(f"<body>{links}{page.format(**parts)}{links}</body>")
+    assert found == " ".join(["Title", *map(str.strip, parts.values())])
