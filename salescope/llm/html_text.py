@@ -27,6 +27,18 @@ SKIPPED = frozenset("aside button dialog footer form head header iframe menu nav
 SKIPPED_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|"
                           r"menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
                           r"subscribe|widget)(?:$|[\s_-])", re.I)
+CELLS = frozenset("td th caption".split())
+AFTER_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+                    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+# What a start tag ends when the end tag was left out: (ended elements, elements that shield those around them).
+IMPLIED = {tag: (frozenset({"p"}), CELLS | {"button", "object", "template"}) for tag in AFTER_P}
+IMPLIED_TOO = {
+    "li": (frozenset({"li"}), CELLS | {"ul", "ol", "menu", "dir"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset({"dt", "dd"}), CELLS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (frozenset({"td", "th"}), frozenset({"tr", "table"}))),
+    "tr": (frozenset({"tr", "td", "th"}), frozenset({"table"})),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset("thead tbody tfoot tr td th".split()), frozenset({"table"}))),
+}
 BELL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 MOST = 0.8  # share of the high lines' text that the core of the content holds
 
@@ -54,10 +66,25 @@ class PageLines(HTMLParser):
             self._tags = 0
         self._pieces = []
 
+    def end_implied(self, tag: str) -> None:
+        """Close the open elements that the start of ``tag`` ends."""
+        for ends in (IMPLIED, IMPLIED_TOO):
+            if tag in ends:
+                ended, shields = ends[tag]
+                outermost = None
+                for at in range(len(self.open) - 1, 0, -1):
+                    if self.open[at][0] in shields:
+                        break
+                    if self.open[at][0] in ended:
+                        outermost = at
+                if outermost:
+                    del self.open[outermost:]
+
     def handle_starttag(self, tag, attrs):
         self._tags += 1
         if tag not in INLINE:
             self.end_line()
+            self.end_implied(tag)
         if tag in VOID:
             return
         _, place, skipped = self.open[-1]
@@ -68,7 +95,7 @@ class PageLines(HTMLParser):
             self.parents.append(place)
             self.kinds.append(tag)
             place = len(self.parents) - 1
-        if skipped or tag in CONTAINERS:
+        if skipped or tag not in INLINE:
             self.open.append((tag, place, skipped))
 
     def handle_startendtag(self, tag, attrs):

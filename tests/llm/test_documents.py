@@ -230,3 +230,12 @@ def test_main_text_of_nested_and_split_articles(page):
     links = "<div>" + "<a href=/x>Link</a><br>" * 12 + "</div>"
     found = html_text.main_text(f"<body>{links}{page.format(**parts)}{links}</body>")
     assert found == " ".join(["Title", *map(str.strip, parts.values())])
+
+
+@pytest.mark.parametrize("page", [
+    '<p class="notice">Skipped<p>{a}<p>{b}', '<ul><li class="promo">Skipped<li>{a}<li>{b}</ul>',
+    '<ul><li class="promo">Skipped</ul><p>{a}<p>{b}', '<dl><dt class="promo">Skipped<dd>{a}<dd>{b}</dl>',
+    '<table><tr class="menu"><td>Skipped<tr><td>{a}<td>{b}</table>', '<table><tr><td class="menu">Skipped<td>{a}<td>{b}</table>'])
+def test_skipped_elements_end_without_end_tags(page):
+    a, b = _paragraph("a", 20), _paragraph("b", 20)
+    assert html_text.main_text(f"<body><article>{page.format(a=a, b=b)}</article>") == f"{a}{b}".strip()
