@@ -105,6 +105,13 @@ def test_repeated_passages_go_to_the_last_word(spark):
     assert found[202] == ""
 
 
+def test_periodic_stretches_are_recognised(spark):
+    stretch = "tra la " * 40
+    rows = [(1, f"{_text(30)} one {stretch}two {_text(30)}"), (2, f"{_text(30)} three {stretch}four {_text(30)}")]
+    found = {r.doc_id: r.text for r in substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2] == rows[1][1].replace(stretch, "")
+
+
 def test_runs_resist_insertions():
     text = _text(2000)
     before, after = ({*map(tuple, substrings.window_runs(t)[:, :2].tolist())} for t in (text, "something new " + text))
