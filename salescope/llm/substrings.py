@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from salescope.session import stage
 
 MIN_WORDS = 20   # words that a repeated passage must have to be removed
-WORD = re.compile(r"[^\s\u0800-\U0010ffff]+|[^\s\0-\u07ff]")  # from U+0800 on, each character is a word
+# Scripts without spaces, whose characters count as words: Chinese, Japanese and Yi; Thai, Lao, Tibetan, Burmese and Khmer.
+SIGNS = "\u2e80-\u2fff\u3001-\u312f\u3190-\ua4cf\uf900-\ufaff\uff01-\uff9f\U0001b000-\U0001b2ff\U00020000-\U0003ffff"
+LETTERS = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+WORD = re.compile(f"[^\\s{SIGNS}{LETTERS}]+|[{SIGNS}{LETTERS}]")
+SHORT = [(re.compile(f"[{SIGNS}]"), 2), (re.compile(f"[{LETTERS}]"), 4)]  # characters that are as long as one word
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RUN = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 WINDOW = pa.struct([("window", pa.int64()), ("start", pa.int32())])
@@ -79,8 +83,17 @@ def window_runs(text: str | None, min_words: int = MIN_WORDS) -> np.ndarray:
     return np.vstack([runs, np.column_stack([np.zeros((len(own), 2), np.int64), own])]) if len(own) else runs
 
 
-def without_words(text: str | None, passages: list[tuple[int, int]] | None) -> str | None:
-    """``text`` without the words of ``passages``, (start, stop) each, and the white space after them."""
+def length_in_words(passage: str) -> float:
+    """Number of words; in scripts without spaces, that of an equally long text."""
+    found = len(WORD.findall(passage))
+    return found - sum(len(short.findall(passage)) * (1 - 1 / size) for short, size in SHORT)
+
+
+def without_words(text: str | None, passages: list[tuple[int, int]] | None, min_words: int = MIN_WORDS) -> str | None:
+    """``text`` without ``passages``, (start, stop) words each, and the white space after them.
+
+    Passages that touch count as one, and those shorter than ``min_words`` stay.
+    """
     if not text or not passages:
         return text
     starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
@@ -89,8 +102,9 @@ def without_words(text: str | None, passages: list[tuple[int, int]] | None) -> s
     np.add.at(edges, [stop for _, stop in passages], -1)
     kept, at = [], 0
     for start, stop in _stretches(np.cumsum(edges) > 0).tolist():
-        kept.append(text[at:starts[start]])
-        at = starts[stop]
+        if length_in_words(text[starts[start]:starts[stop]]) >= min_words:
+            kept.append(text[at:starts[start]])
+            at = starts[stop]
     return "".join([*kept, text[at:]])
 
 
@@ -125,10 +139,10 @@ def _window_column(text: Column, starts: Column, stops: Column, min_words: int)
     return of(text, starts, stops)
 
 
-def _cut_column(text: Column, starts: Column, stops: Column) -> Column:
+def _cut_column(text: Column, starts: Column, stops: Column, min_words: int) -> Column:
     @F.arrow_udf("string")
     def of(texts: pa.Array, begin: pa.Array, end: pa.Array) -> pa.Array:
-        return pa.array([without_words(t.as_py(), i.is_valid and [*zip(i.as_py(), j.as_py())])
+        return pa.array([without_words(t.as_py(), i.is_valid and [*zip(i.as_py(), j.as_py())], min_words)
                          for t, i, j in zip(texts, begin, end)], pa.string())
 
     return of(text, starts, stops)
@@ -166,6 +180,6 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("_key", "start", (F.col("start") + min_words).alias("stop")) \
         .union(met.where("not differ").select("_key", "start", "stop")).union(own) \
         .groupBy("_key").agg(F.collect_list(F.struct("start", "stop")).alias("_cut"))
-    columns = [_cut_column(F.col("text"), F.col("_cut.start"), F.col("_cut.stop")).alias(c) if c == "text" else F.col(f"`{c}`")
-               for c in docs.columns]
+    cut = _cut_column(F.col("text"), F.col("_cut.start"), F.col("_cut.stop"), min_words)
+    columns = [cut.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return docs.withColumn("_key", key).join(passages, "_key", "left").select(*columns)

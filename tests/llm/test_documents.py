@@ -112,6 +112,14 @@ def test_periodic_stretches_are_recognised(spark):
     assert found[2] == rows[1][1].replace(stretch, "")
 
 
+def test_passage_length_follows_the_script():
+    hindi, korean, thai, chinese = "यह एक छोटा वाक्य है ", "이것은 짧은 문장 입니다 ", "นี่คือประโยค", "這是一個句子"
+    assert [substrings.length_in_words(t) for t in (hindi, korean, thai, chinese)] == [5, 4, 3, 3]
+    assert len(substrings.window_runs(hindi * 3)) == 0 < len(substrings.window_runs(hindi * 4))
+    assert substrings.without_words(chinese * 6, [(0, 36)]) == chinese * 6
+    assert substrings.without_words(chinese * 7, [(0, 42)]) == ""
+
+
 def test_runs_resist_insertions():
     text = _text(2000)
     before, after = ({*map(tuple, substrings.window_runs(t)[:, :2].tolist())} for t in (text, "something new " + text))
