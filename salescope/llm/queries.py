@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, html_text, language, mixing, quality, simhash, substrings, toxicity
+from salescope.llm import bpe, html_text, language, mixing, quality, simhash, substrings, token_files, toxicity
+from salescope.session import new_work_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +76,13 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.ledger(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failed")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, size and checksum of every document's ids, read back from token files."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    path = new_work_dir(spark, "token_files")
+    token_files.write_texts(_table(spark, tables_dir, "documents"), definition, path, END_OF_DOCUMENT)
+    return token_files.read(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                F.crc32("ids").alias("ids_crc32"))
