@@ -12,18 +12,17 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salescope.llm.bpe import WORD
 from salescope.session import stage
 
 SCALE_BITS = 20  # frequencies add up to 2 ** SCALE_BITS
@@ -39,45 +38,90 @@ BLOCK = pa.schema([
 BLOCK_DDL = ("part int, first long, doc_ids array<long>, sizes array<int>, "
              "checkpoints array<struct<at: int, states: binary, checksum: long>>, words binary")
 
+TEXTS_AT_ONCE = 5000
+REMEMBERED = 300_000  # pieces whose ids a Python worker keeps; all others are encoded again
+SPACE = "\u0120"  # stands for a space in byte-level vocabularies
+# Bytes after which a space may be the last of several: white space and what may begin it.
+MAY_BE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+ENDS_WORD = ~LETTER & (np.arange(256) < 128)
+
 
 @functools.lru_cache(1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the ids that it gave to pieces of text, kept by the Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+    return tokenizer, {}
+
+
+def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All texts cut before spaces that begin a word and after words, and where each text's pieces begin.
+
+    Byte-level tokenizers split there too, so no token crosses a cut. Only ASCII letters are
+    known as such here; other words stay with what follows them.
+    """
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    letters = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
+    cut = np.zeros(len(letters) + 1, bool)
+    cut[:-2] = (letters[:-1] == 32) & ~MAY_BE_SPACE[letters[1:]]
+    cut[1:-1] |= LETTER[letters[:-1]] & ENDS_WORD[letters[1:]]
+    cut[edges - edges[0]] = True
+    at = (np.flatnonzero(cut) + edges[0]).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.string(), len(at) - 1, [None, pa.py_buffer(at), texts.buffers()[2]])
+    return pieces, np.searchsorted(at, edges)
+
+
+def _one_word(piece: str) -> bool:
+    """Whether a piece is one run of ASCII letters, which the tokenizer would not split before merging."""
+    return piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+
+
+def _encoded(texts: pa.StringArray, definition: str) -> list[np.ndarray]:
+    """Token ids of each text; every distinct piece is encoded once."""
+    tokenizer, known = _tokenizer(definition)
+    pieces, edges = _pieces(texts)
+    numbered = pieces.dictionary_encode()
+    distinct = numbered.dictionary.to_pylist()
+    unknown = [p for p in distinct if p not in known]
+    mixed = [p for p in unknown if not _one_word(p)]
+    made = {p: array("I", e.ids).tobytes() for p, e in zip(mixed, tokenizer.encode_batch_fast(mixed, add_special_tokens=False))}
+    merged = tokenizer.model.tokenize
+    made |= {p: array("I", [t.id for t in merged(p.replace(" ", SPACE))]).tobytes() for p in unknown if _one_word(p)}
+    found = [known.get(p) or made.get(p, b"") for p in distinct]
+    if len(known) < REMEMBERED:
+        known.update(made)
+    flat, length = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+    own = numbered.indices.to_numpy()
+    ends = np.cumsum(length[own])
+    ids = flat[np.repeat(np.cumsum(length)[own] - ends, length[own]) + np.arange(ends[-1] if len(ends) else 0)]
+    return np.split(ids, np.append(0, ends)[edges[1:-1]])
+
+
+def packed(ids: np.ndarray) -> bytes:
+    """Ids as compressed 32-bit numbers, byte place by byte place."""
+    return zstandard.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def token_ids(text: Column, definition: str, end: int | None = None) -> Column:
-    """The token ids of a text column as an array, each followed by id ``end`` if given.
+    """The :func:`packed` token ids of a text column, each followed by id ``end`` if given.
 
-    ``definition`` is the JSON text of a byte-level BPE tokenizer that never joins a word
-    with what follows it. Every distinct word of a batch is encoded once. Strings of special
-    tokens are ordinary text; null and empty texts have no ids but the end.
+    ``definition`` is the JSON text of a byte-level BPE tokenizer. Strings of special tokens
+    are ordinary text; null and empty texts have no ids but the end.
     """
     last = [] if end is None else [end]
 
-    @F.arrow_udf("array<int>")
-    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            numbering = defaultdict(count().__next__)
-            parts, sizes = [np.zeros(0, np.int64)], []
-            for text in texts:
-                own = WORD.findall(text.as_py() or "")
-                parts.append(np.fromiter(map(numbering.__getitem__, own), np.int64, len(own)))
-                if last:
-                    parts.append(np.full(1, -1))
-                sizes.append(len(own) + len(last))
-            encoded = [e.ids for e in _tokenizer(definition).encode_batch_fast(list(numbering), add_special_tokens=False)]
-            encoded.append(last)  # word -1
-            length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.int32, length.sum())
-            words = np.concatenate(parts)
-            ends = np.cumsum(length[words])
-            starts = np.cumsum(length) - length
-            ids = flat[np.repeat(starts[words] - ends + length[words], length[words]) + np.arange(ends[-1] if len(ends) else 0)]
-            edges = np.append(0, ends)[np.append(0, np.cumsum(sizes)).astype(np.int64)]
-            yield pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))
+    @F.arrow_udf("binary")
+    def of(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        return pa.array([packed(np.append(ids, np.array(last, np.uint32)))
+                         for i in range(0, len(texts), TEXTS_AT_ONCE)
+                         for ids in _encoded(texts.slice(i, TEXTS_AT_ONCE), definition)], pa.binary())
 
     return of(text)
 
@@ -173,15 +217,23 @@ def decode_block(block: dict, size: int, coder: Coder) -> np.ndarray:
     return ids
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each id occurs in a batch of packed ids."""
+    for batch in batches:
+        sizes = np.bincount(np.concatenate([unpacked(i.as_py()) for i in batch["ids"]]))
+        ids = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(sizes[ids])], ["id", "n"])
+
+
 def write(tokens: DataFrame, path: str) -> None:
-    """Write the ids of ``tokens`` (doc_id, ids) to token files at ``path``, in doc_id order.
+    """Write ``tokens`` (doc_id, packed ids) to token files at ``path``, in doc_id order.
 
-    ``tokens`` is read twice and must be a stored table. Null doc_ids come first, repeated
-    ones stay, ordered by ids; null ids count as none.
+    ``tokens`` is read several times and must be a stored table without null ids. Null doc_ids
+    come first; repeated ones stay, ordered by their packed ids.
     """
     spark = tokens.sparkSession
-    counts = tokens.select(F.explode("ids").alias("id")).groupBy("id").count()
-    frequencies = scaled({row["id"]: row["count"] for row in counts.collect()})  # at most the vocabulary
+    counts = tokens.select("ids").mapInArrow(_counts, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    frequencies = scaled({row["id"]: row["n"] for row in counts.collect()})  # at most the vocabulary
     spark.createDataFrame(list(frequencies.items()), "id int, frequency int").coalesce(1).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(frequencies)
 
@@ -196,7 +248,7 @@ def write(tokens: DataFrame, path: str) -> None:
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
                 doc_ids.append(doc_id.as_py())
-                held.append(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32))
+                held.append(unpacked(ids.as_py()))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
