@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,7 +28,7 @@ from salescope.session import stage
 SCALE_BITS = 20  # frequencies add up to 2 ** SCALE_BITS
 LANES = 64
 STRETCH = LANES * 256
-BLOCK_IDS = 16 * STRETCH  # a block ends with the document that reaches this many ids
+BLOCK_IDS = 32 * STRETCH  # a block ends with the document that reaches this many ids
 LOWEST = np.uint64(1 << 31)  # states stay in [2 ** 31, 2 ** 63)
 HALF = np.uint64(32)
 BLOCK = pa.schema([
@@ -45,6 +45,7 @@ SPACE = "\u0120"  # stands for a space in byte-level vocabularies
 MAY_BE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 ENDS_WORD = ~LETTER & (np.arange(256) < 128)
+PRINTED = np.isin(np.arange(256), range(33, 127))
 
 
 @functools.lru_cache(1)
@@ -57,16 +58,18 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
 
 
 def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """All texts cut before spaces that begin a word and after words, and where each text's pieces begin.
+    """All texts cut where words begin and end, and where each text's pieces begin.
 
-    Byte-level tokenizers split there too, so no token crosses a cut. Only ASCII letters are
-    known as such here; other words stay with what follows them.
+    Byte-level tokenizers split before the space that begins a word, after a word, and after
+    a single line break, so no token crosses a cut. Only ASCII letters are known as such here;
+    other words stay with what is beside them.
     """
     edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     letters = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
     cut = np.zeros(len(letters) + 1, bool)
     cut[:-2] = (letters[:-1] == 32) & ~MAY_BE_SPACE[letters[1:]]
     cut[1:-1] |= LETTER[letters[:-1]] & ENDS_WORD[letters[1:]]
+    cut[2:-1] |= PRINTED[letters[:-2]] & (letters[1:-1] == 10) & LETTER[letters[2:]]
     cut[edges - edges[0]] = True
     at = (np.flatnonzero(cut) + edges[0]).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.string(), len(at) - 1, [None, pa.py_buffer(at), texts.buffers()[2]])
@@ -99,13 +102,18 @@ def _encoded(texts: pa.StringArray, definition: str) -> list[np.ndarray]:
     return np.split(ids, np.append(0, ends)[edges[1:-1]])
 
 
+@functools.lru_cache(1)
+def _compression() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+
 def packed(ids: np.ndarray) -> bytes:
     """Ids as compressed 32-bit numbers, byte place by byte place."""
-    return zstandard.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return _compression()[0].compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpacked(ids: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(ids), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.frombuffer(_compression()[1].decompress(ids), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def token_ids(text: Column, definition: str, end: int | None = None) -> Column:
@@ -152,34 +160,34 @@ class Coder:
         return np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> tuple[list[bytes], list[bytes]]:
-        """States and words of each row of ``ids`` (stretches x steps x lanes of ranks in the table)."""
-        state = np.full((ids.shape[0], LANES), LOWEST)
-        given = np.zeros(ids.shape, bool)
-        words = np.zeros(ids.shape, np.uint32)
-        for step in range(ids.shape[1] - 1, -1, -1):
-            size, start = self.sizes[ids[:, step]], self.starts[ids[:, step]]
-            full = state >= size << np.uint64(63 - SCALE_BITS)
-            given[:, step], words[:, step] = full, state.astype(np.uint32)
-            state = np.where(full, state >> HALF, state)
-            times, rest = np.divmod(state, size)
-            state = (times << np.uint64(SCALE_BITS)) + rest + start
+        """States and words of each stretch of ``ids`` (stretches x steps x lanes of ranks in the table)."""
+        ids = ids.transpose(1, 0, 2)
+        sizes, starts = self.sizes[ids], self.starts[ids]
+        state = np.full(ids.shape[1:], LOWEST)
+        given, words = np.zeros(ids.shape, bool), np.zeros(ids.shape, np.uint32)
+        for step in range(len(ids) - 1, -1, -1):
+            size = sizes[step]
+            words[step] = state  # the low half
+            full = np.greater_equal(state, size << np.uint64(63 - SCALE_BITS), out=given[step])
+            np.right_shift(state, HALF, out=state, where=full)
+            times = state // size
+            state = (times << np.uint64(SCALE_BITS)) + (state - times * size) + starts[step]
+        words, given = words.transpose(1, 0, 2), given.transpose(1, 0, 2)
         return [s.astype("<u8").tobytes() for s in state], [w[g].astype("<u4").tobytes() for w, g in zip(words, given)]
 
     def decode(self, states: np.ndarray, at: np.ndarray, words: np.ndarray, steps: int) -> np.ndarray:
-        """``steps`` x lanes ids of every stretch from its states and the place of its first word."""
-        out = np.zeros((len(states), steps, LANES), np.int32)
-        mask, words = np.uint64((1 << SCALE_BITS) - 1), np.append(words, np.uint32(0)).astype(np.uint64)
+        """Stretches x ``steps`` x lanes of ids, from each stretch's states and the place of its first word."""
+        ranks = np.zeros((steps, len(states), LANES), np.int32)
+        mask, words = np.uint64((1 << SCALE_BITS) - 1), np.append(words, np.uint32(0))
         for step in range(steps):
             slot = states & mask
-            rank = self.at_slot[slot.astype(np.int64)]
-            out[:, step] = self.ids[rank]
+            rank = ranks[step] = self.at_slot[slot.astype(np.int64)]
             states = self.sizes[rank] * (states >> np.uint64(SCALE_BITS)) + slot - self.starts[rank]
             low = states < LOWEST
             nth = np.cumsum(low, axis=1)
-            following = words[np.minimum(at[:, None] + nth - 1, len(words) - 1)]
-            states = np.where(low, states << HALF | following, states)
+            states[low] = states[low] << HALF | words[(at[:, None] + nth - 1)[low]]
             at = at + nth[:, -1]
-        return out
+        return self.ids[ranks.transpose(1, 0, 2)]
 
 
 def _cut(ids: np.ndarray, filler: int) -> list[np.ndarray]:
@@ -266,27 +274,27 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are little-endian 32-bit numbers, ``start`` counts the ids of all documents before.
     """
     rows = spark.read.parquet(f"{path}/frequencies").collect()
-    shared = spark.sparkContext.broadcast({row["id"]: row["frequency"] for row in rows})
     stored = spark.read.schema(BLOCK_DDL).parquet(f"{path}/blocks")
+    sizes = stored.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
+    before, total = {}, 0  # a number per file
+    for part, size in sizes.orderBy("part").collect():
+        before[part], total = total, total + size
+    shared = spark.sparkContext.broadcast(({row["id"]: row["frequency"] for row in rows}, before))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(shared.value)
+        frequencies, before = shared.value
+        coder = Coder(frequencies)
         for batch in batches:
             for block in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
                 ends = np.cumsum(block["sizes"], dtype=np.int64)
                 ids = decode_block(block, int(ends[-1]), coder)
                 edges = pa.array(np.append(0, 4 * ends), pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([block["part"]] * len(ends), pa.int32()), pa.array(block["doc_ids"], pa.int64()),
-                    pa.array(block["first"] + ends - block["sizes"]),
+                    pa.array(block["doc_ids"], pa.int64()), pa.array(before[block["part"]] + block["first"] + ends - block["sizes"]),
                     pa.Array.from_buffers(pa.binary(), len(ends), [None, edges.buffers()[1], pa.py_buffer(ids.tobytes())])],
-                    ["part", "doc_id", "at", "ids"])
+                    ["doc_id", "start", "ids"])
 
-    sizes = stored.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
-    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return stored.mapInArrow(documents, "part int, doc_id long, at long, ids binary").join(before, "part") \
-        .select("doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")
+    return stored.mapInArrow(documents, "doc_id long, start long, ids binary")
 
 
 def write_texts(docs: DataFrame, definition: str, path: str, end: int | None = None) -> None:
