@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.expressions import AMOUNT_TYPE, calendar_day, day_of_week
 from salescope.operators.profiling import group_stability
 from salescope.operators.windows import lagged_difference, rolling_sum, running_total
 from salescope.plans.reference_sql import DAILY
+from salescope.sources.sinks import csv_scan
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA
-from pyspark.sql import types as T
 
 # Schema of the priced-sales CSV export: the nine sale columns, price and amount.
 # sales_date is read as text and parsed strictly afterwards.
@@ -41,7 +42,7 @@ def read_priced_export(spark: SparkSession, path: str) -> DataFrame:
     ``sales_date`` is parsed strictly: a non-empty value that is not a timestamp
     fails the job instead of silently becoming NULL.
     """
-    raw = spark.read.schema(PRICED_EXPORT_SCHEMA).csv(path, header=True, escape='"', mode="FAILFAST")
+    raw = csv_scan(spark, path, PRICED_EXPORT_SCHEMA)
     text = F.trim("sales_date")
     return raw.withColumn("sales_date", F.when(text != "", text).cast("timestamp_ntz")) \
         .select(*SALES_COLUMNS, "price", "amount")

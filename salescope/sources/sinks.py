@@ -7,21 +7,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salescope.sources.tables import CSV_TEXT_OPTIONS, CSV_TEXT_READ_OPTIONS
+
 # Text form of zone-less timestamps in CSV exports: full microsecond precision, so a
 # round trip loses nothing.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-CSV_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
-               "timestampFormat": CSV_TIMESTAMP_FORMAT}
+CSV_TIME_OPTIONS = {"timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "timestampFormat": CSV_TIMESTAMP_FORMAT}
+# A file with line breaks in texts is read by one task, so files stay small.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV part files (a folder, one file per task)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Overwrite ``path`` with headed CSV part files (a folder); :func:`csv_scan` reads every text back as it was."""
+    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS, **CSV_TIME_OPTIONS) \
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV with a declared schema; malformed lines fail the read."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_TEXT_READ_OPTIONS, **CSV_TIME_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -95,10 +95,16 @@ TABLE_SCHEMAS = {
 }
 
 
+# Headed CSV whose texts keep outer spaces and line breaks. An empty field is NULL and a
+# quoted empty one an empty text; the reader tells them apart by a character no text holds.
+CSV_TEXT_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
+CSV_TEXT_READ_OPTIONS = CSV_TEXT_OPTIONS | {"multiLine": "true", "nullValue": "\ufdd0"}
+
 # Reading headed CSV exports of the tables: times with or without fractions of a
 # second, a space between date and time; unreadable values become NULL.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE",
-                    "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS][.SSS]]"}
+CSV_READ_OPTIONS = CSV_TEXT_READ_OPTIONS | {"mode": "PERMISSIVE",
+                                            "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS][.SSS]]"}
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
