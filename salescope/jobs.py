@@ -18,7 +18,8 @@ from pyspark.sql.utils import AnalysisException
 
 from salescope.functions.expressions import AMOUNT_TYPE, whole_years
 from salescope.operators import profiling, quantiles
-from salescope.plans import alerts, breakdowns, features, ingest, outliers, periods, pricing, rankings
+from salescope.plans import (alerts, breakdowns, customers, features, forecast, ingest, outliers, periods, pricing,
+                             rankings)
 from salescope.session import new_work_dir, stage
 from salescope.sources import sinks
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
@@ -615,3 +616,39 @@ def category_month_revenue(spark: SparkSession, tables_dir: str | RetailTables)
 def customer_repeat_rate(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
     t = _tables(spark, tables_dir)
     return breakdowns.customer_repeat_rate(t.sales, t.products)
+
+
+def discount_effect(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return breakdowns.discount_effect(_priced(t), t.products, t.categories)
+
+
+def target_encoding_summary(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    return features.target_encoding_summary(target_encode(spark, tables_dir))
+
+
+def suspicious_sales(spark: SparkSession, tables_dir: str | RetailTables, factor: float = 1.5) -> DataFrame:
+    """Sales worth a fraud check. The priced sales are stored once, as every rule reads them."""
+    t = _tables(spark, tables_dir)
+    return outliers.suspicious_sales(stage(_priced(t), "priced_sales"), t.employees, factor)
+
+
+# --------------------------------------------------- customers and demand
+
+def customer_segments(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return customers.customer_segments(_priced(t), t.customers, t.cities)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    return customers.customer_retention(_priced(_tables(spark, tables_dir)))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str | RetailTables) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return customers.products_bought_together(t.raw_sales, t.products)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str | RetailTables, h: int = 7) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return forecast.demand_forecast(t.sales, t.products, h)

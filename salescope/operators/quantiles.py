@@ -26,6 +26,58 @@ def _check_probs(probs: Sequence[float]) -> list[float]:
     return probs
 
 
+def _counted_ranks(counted: DataFrame, value: str, group: list[str], ranges: int | None = None,
+                   accuracy: int = 10_000) -> DataFrame:
+    """``counted`` (distinct values per group, each ``_c`` times) with the positions
+    ``_start`` to ``_end`` (exclusive) that a value takes in its group's order, and the group's size ``_n``."""
+    if ranges is None:
+        ranges = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if ranges > 1:
+        cuts = counted.groupBy(*group).agg(
+            F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("_cuts"))
+        counted = counted.join(cuts, group) \
+            .withColumn("_r", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    else:
+        counted = counted.withColumn("_r", F.lit(0))
+
+    per_range = counted.groupBy(*group, "_r").agg(F.sum("_c").alias("_rc"))
+    before = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = per_range \
+        .withColumn("_off", F.coalesce(F.sum("_rc").over(before), F.lit(0))) \
+        .withColumn("_n", F.sum("_rc").over(Window.partitionBy(*group))) \
+        .drop("_rc")
+    running = Window.partitionBy(*group, "_r").orderBy(value) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.join(per_range, group + ["_r"]) \
+        .withColumn("_end", F.col("_off") + F.sum("_c").over(running)) \
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+
+
+def scores_by_rank(df: DataFrame, columns: Sequence[str], levels: int = 5) -> DataFrame:
+    """``df`` with ``<column>_score`` from 1 to ``levels`` for each column, without NULLs.
+
+    A score is 1 + floor(levels * w / n), where w of the n rows have a smaller value, so
+    equal values share a score. Values are counted once and ranked in ranges; only the
+    ``levels - 1`` bounds of each column return to the rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("decimal(38,6)").alias("_value")) for c in columns])
+    counted = stage_table(df.select(F.inline(pairs)).groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_c")),
+                          "value_counts")
+    # A row scores above k if its value exceeds that at position ceil(k n / levels) - 1.
+    last = [F.ceil(F.lit(k) * F.col("_n") / F.lit(levels)) - 1 for k in range(1, levels)]
+    bounds = _counted_ranks(counted, "_value", ["_column"]).groupBy("_column").agg(
+        *[F.max(F.when((F.col("_start") <= at) & (at < F.col("_end")), F.col("_value"))).alias(f"_b{k}")
+          for k, at in enumerate(last)])
+    per_column = F.map_from_entries(F.collect_list(F.struct("_column", F.array(*[f"_b{k}" for k in range(levels - 1)]))))
+    found = bounds.agg(per_column).scalar()
+
+    def score(c: str):
+        bound = F.element_at(found, F.lit(c))
+        return sum(((F.col(c).cast("decimal(38,6)") > bound[k]).cast("int") for k in range(levels - 1)), F.lit(1))
+
+    return df.withColumns({f"{c}_score": score(c) for c in columns})
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
                     ranges: int | None = None, accuracy: int = 10_000, weight: str | None = None,
                     stage: bool = True) -> DataFrame:
@@ -56,27 +108,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     if not keys:
         counted = counted.withColumn("_all", F.lit(0))
 
-    if ranges is None:
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if ranges > 1:
-        cuts = counted.groupBy(*group).agg(
-            F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("_cuts"))
-        counted = counted.join(cuts, group) \
-            .withColumn("_r", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
-    else:
-        counted = counted.withColumn("_r", F.lit(0))
-
-    per_range = counted.groupBy(*group, "_r").agg(F.sum("_c").alias("_rc"))
-    before = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range \
-        .withColumn("_off", F.coalesce(F.sum("_rc").over(before), F.lit(0))) \
-        .withColumn("_n", F.sum("_rc").over(Window.partitionBy(*group))) \
-        .drop("_rc")
-    running = Window.partitionBy(*group, "_r").orderBy(value) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.join(per_range, group + ["_r"]) \
-        .withColumn("_end", F.col("_off") + F.sum("_c").over(running)) \
-        .withColumn("_start", F.col("_end") - F.col("_c"))
+    ranked = _counted_ranks(counted, value, group, ranges, accuracy)
 
     aggs = [F.max("_n").alias("_n")]
     for i, p in enumerate(probs):

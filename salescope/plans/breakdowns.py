@@ -97,6 +97,23 @@ def customer_repeat_rate(sales: DataFrame, products: DataFrame) -> DataFrame:
         hundredths_to_pct(percent_hundredths("repeat_buyers", "buyers")).alias("repeat_pct"))
 
 
+def discount_effect(priced: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sales, units and revenue per category and discount level.
+
+    Summed per (product, discount) first. Sales without a known product and category form
+    the NULL category, and those without a discount a level of their own.
+    """
+    per_product = priced.groupBy("product_id", "discount").agg(
+        F.sum("amount").alias("_revenue"), F.sum("quantity").alias("_units"), F.count("quantity").alias("_counted"),
+        F.count(F.lit(1)).alias("_sales"))
+    named = per_product.join(products.select("product_id", F.col("category_id").alias("_cat")), "product_id", "left") \
+        .join(categories.select("category_id", "category_name"), F.col("_cat") == F.col("category_id"), "left")
+    units = F.sum("_units")
+    return named.groupBy("category_id", "category_name", "discount").agg(
+        F.sum("_sales").alias("sales"), F.coalesce(units, F.lit(0)).alias("units"),
+        F.try_divide(units, F.sum("_counted")).alias("units_per_sale"), _revenue("_revenue").alias("revenue"))
+
+
 # ------------------------------------------------------------- reference SQL
 
 WEEKDAY_HOUR_REVENUE_SQL = "WITH " + PRICED + """
@@ -143,3 +160,10 @@ r AS (SELECT product_id, count(*) AS buyers, count(*) FILTER (n >= 2) AS repeat_
 SELECT r.product_id, p.product_name, r.buyers, r.repeat_buyers,
        """ + hundredths("r.repeat_buyers", "r.buyers") + """ / 100.0 AS repeat_pct
 FROM r JOIN product_catalog p USING (product_id)"""
+
+DISCOUNT_EFFECT_SQL = "WITH " + PRICED + """
+SELECT c.category_id, c.category_name, p.discount, count(*) AS sales, CAST(coalesce(sum(p.quantity), 0) AS BIGINT) AS units,
+       CAST(avg(p.quantity) AS DOUBLE) AS units_per_sale, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,6)) AS revenue
+FROM priced p LEFT JOIN product_catalog k ON k.product_id = p.product_id
+LEFT JOIN product_categories c ON c.category_id = k.category_id
+GROUP BY 1, 2, 3"""

@@ -203,6 +203,23 @@ def target_encode(features: DataFrame, column: str = TARGET_COLUMN, target: str
         .select("sales_id", column, f"{column}_target_encoded")
 
 
+def target_encoding_summary(encoded: DataFrame, column: str = TARGET_COLUMN) -> DataFrame:
+    """One row: n, min, max, mean and sample deviation of the encoded column over all rows.
+
+    Rows are counted per value first, so the deviation of equal values is exactly 0.
+    """
+    code = F.col(f"{column}_target_encoded")
+    counts = encoded.where(code.isNotNull()).groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("w"))
+    totals = counts.agg(F.sum("w").alias("n"), F.min("code").alias("min"), F.max("code").alias("max"),
+                        (F.sum(F.col("code") * F.col("w")) / F.sum("w")).alias("mean"),
+                        F.collect_list(F.struct("code", "w")).alias("codes"))  # a value per category
+    mean = F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("mean"))
+    squares = F.aggregate("codes", F.lit(0.0), lambda s, c: s + c["w"] * F.pow(c["code"] - F.col("mean"), F.lit(2)))
+    return totals.withColumn("mean", mean).select(
+        F.coalesce("n", F.lit(0)).alias("n"), "min", "max", "mean",
+        F.when(F.col("n") >= 2, F.sqrt(squares / (F.col("n") - 1))).alias("stddev"))
+
+
 def category_revenue_profile(features: DataFrame) -> DataFrame:
     """Number of sales and mean amount per category name."""
     return features.where(F.col("category_name").isNotNull()).groupBy("category_name").agg(
@@ -277,6 +294,11 @@ CATEGORY_REVENUE_PROFILE_SQL = "WITH " + FEATURES + """
 SELECT category_name, count(*) AS sales, CAST(avg(amount) AS DOUBLE) AS mean_amount
 FROM features WHERE category_name IS NOT NULL GROUP BY 1"""
 
+TARGET_ENCODING_SUMMARY_SQL = "WITH " + LABELS + """
+SELECT count(v) AS n, min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_samp(v) AS stddev
+FROM (SELECT m.category_name_target_encoded AS v
+      FROM features f LEFT JOIN category_means m ON m.category_name = f.category_name)"""
+
 MODEL_DATASET_SQL = "WITH " + LABELS + """
 SELECT f.sales_id, f.product_id, """ + label_code_sql("is_allergic", "f") + """, f.category_id, f.category_name,
        f.quantity, f.price, f.discount, f.amount, f.is_outlier, f.hour, f.day_of_week,

@@ -7,9 +7,10 @@ Spark evaluates once and ships to every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.expressions import calendar_day
 from salescope.operators.quantiles import exact_quantiles
 from salescope.session import stage
 from salescope.plans.reference_sql import PRICED
@@ -93,6 +94,40 @@ def outlier_box_stats(flagged: DataFrame) -> DataFrame:
         "q3", "lower_whisker", "upper_whisker", "beyond")
 
 
+def excess_returns(sales: DataFrame) -> DataFrame:
+    """``sales_id`` of returns (quantity below 0) of more units than the customer has bought of the product.
+
+    A return without customer, product or date is always one. Sums are taken per day
+    first, then by time within the day, so a busy customer's sales are not one group.
+    """
+    pair = ["customer_id", "product_id"]
+    complete = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("sales_date").isNotNull()
+    returned = F.col("quantity") < 0
+    dated = sales.where(complete).select("sales_id", *pair, "quantity", "sales_date", calendar_day("sales_date").alias("day"))
+    taken = dated.join(dated.where(returned).select(*pair).distinct(), pair, "left_semi")
+    earlier = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = taken.groupBy(*pair, "day").agg(F.sum("quantity").alias("_units")) \
+        .select(*pair, "day", F.coalesce(F.sum("_units").over(earlier), F.lit(0)).alias("_before"))
+    until = F.sum("quantity").over(Window.partitionBy(*pair, "day").orderBy("sales_date"))  # equal times included
+    balance = taken.withColumn("_until", until).where(returned).join(before, [*pair, "day"])
+    return balance.where(F.col("_before") + F.col("_until") < 0).select("sales_id") \
+        .union(sales.where(returned & ~complete).select("sales_id"))
+
+
+def suspicious_sales(priced: DataFrame, employees: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Sales worth a fraud check, with a flag per reason: an unusual amount, more units
+    returned than bought, or a seller who is unknown or was not yet employed."""
+    staff = employees.select(F.col("employee_id").alias("salesperson_id"), "hire_date", F.lit(True).alias("_known"))
+    excess = excess_returns(priced).select("sales_id", F.lit(True).alias("_excess"))
+    early = F.coalesce(F.col("sales_date") < F.col("hire_date"), F.lit(False))
+    flagged = priced.withColumn("unusual_amount", outlier_flag(priced, factor) == 1) \
+        .join(staff, "salesperson_id", "left").join(excess, "sales_id", "left")
+    return flagged.select("sales_id", "salesperson_id", "customer_id", "amount", "unusual_amount",
+                          F.coalesce("_excess", F.lit(False)).alias("excess_return"),
+                          (F.col("_known").isNull() | early).alias("seller_not_employed")) \
+        .where("unusual_amount OR excess_return OR seller_not_employed")
+
+
 # ------------------------------------------------------------- reference SQL
 
 _BOUNDS = PRICED + """,
@@ -135,3 +170,14 @@ EXACT_QUANTILES_SQL = "WITH " + PRICED + """
 SELECT unnest([0.05, 0.25, 0.5, 0.75, 0.95]) AS prob,
        unnest(quantile_cont(CAST(amount AS DOUBLE), [0.05, 0.25, 0.5, 0.75, 0.95])) AS quantile
 FROM priced"""
+
+SUSPICIOUS_SALES_SQL = "WITH " + _BOUNDS + """,
+balance AS (SELECT sales_id, sum(quantity) OVER (PARTITION BY customer_id, product_id ORDER BY sales_date) AS held
+            FROM priced WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND sales_date IS NOT NULL),
+marked AS (
+  SELECT p.sales_id, p.salesperson_id, p.customer_id, p.amount, f.is_outlier = 1 AS unusual_amount,
+         coalesce(p.quantity < 0 AND (b.sales_id IS NULL OR b.held < 0), false) AS excess_return,
+         e.employee_id IS NULL OR coalesce(p.sales_date < e.hire_date, false) AS seller_not_employed
+  FROM priced p JOIN flagged f USING (sales_id) LEFT JOIN balance b USING (sales_id)
+  LEFT JOIN sales_staff e ON e.employee_id = p.salesperson_id)
+SELECT * FROM marked WHERE unusual_amount OR excess_return OR seller_not_employed"""
