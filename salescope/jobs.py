@@ -14,13 +14,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from salescope.functions.expressions import AMOUNT_TYPE, whole_years
 from salescope.operators import profiling, quantiles
-from salescope.plans import (alerts, breakdowns, customers, features, forecast, ingest, outliers, periods, pricing,
-                             rankings)
-from salescope.session import new_work_dir, stage
+from salescope.plans import (alerts, breakdowns, customers, features, forecast, ingest, load, outliers, periods,
+                             pricing, rankings)
+from salescope.session import new_work_dir, stage, staged_tables_released, write_once
 from salescope.sources import sinks
 from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, RetailTables
 from salescope.streaming import alert_stream, ingest_stream, totals_stream
@@ -432,6 +431,17 @@ def clustered_sales_layout(spark: SparkSession, tables_dir: str | RetailTables,
     return spark.table(name).select(*SALES_COLUMNS)
 
 
+def sales_load(spark: SparkSession, tables_dir: str | RetailTables, threshold: int = alerts.DEFAULT_THRESHOLD,
+               output_dir: str | None = None) -> DataFrame:
+    """Load the feed: quarantine, new sales, alerts, daily revenue and a report per landing batch.
+
+    A stopped run is taken up by the next one with the same ``output_dir``.
+    """
+    t = _tables(spark, tables_dir)
+    with staged_tables_released(spark):
+        return load.sales_load(t.feed, t.raw_sales, t.products, output_dir or new_work_dir(spark, "sales_load"), threshold)
+
+
 # ------------------------------------------------------------------ alerts
 
 ALERT_COLUMNS_READ = ["sales_id", "product_id", "quantity", "sales_date"]
@@ -519,15 +529,6 @@ def _run_stream_ingest(spark: SparkSession, t: RetailTables, out: str, feed_sour
     return f"{out}/appended_sales"
 
 
-def _write_once(spark: SparkSession, build, path: str) -> DataFrame:
-    """Store ``build()`` at ``path`` unless an earlier run already did; return the stored table."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-
 def streaming_sale_ingest(spark: SparkSession, tables_dir: str | RetailTables, output_dir: str | None = None,
                           feed_source: str | None = None, files_per_trigger: int = ingest_stream.FILES_PER_TRIGGER) -> DataFrame:
     """Stream the landing feed into the sales table: quarantine bad lines, append each
@@ -544,11 +545,10 @@ def streaming_alerts(spark: SparkSession, tables_dir: str | RetailTables, thresh
     """Stream the feed and raise threshold alerts continuously, seeded with history."""
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "streaming_alerts")
-    seeds = _write_once(spark, lambda: alert_stream.alert_seeds(_history_events(t), t.products, threshold),
-                        f"{out}/alert_seeds")
+    seeds = write_once(lambda: alerts.alert_seeds(_history_events(t), t.products, threshold), f"{out}/alert_seeds", spark)
 
     def raise_alerts(sales: DataFrame, epoch: int) -> None:
-        alert_stream.append_alerts(sales, epoch, seeds, t.products, threshold, f"{out}/alerts")
+        alert_stream.append_alerts(sales, epoch, seeds, t.products, threshold, f"{out}/alerts", f"{out}/product_units")
 
     ingest_stream.await_all(_start_stream_ingest(spark, t, out, feed_source, files_per_trigger, raise_alerts))
     return alert_stream.stored_alerts(spark, f"{out}/alerts").select(*alerts.ALERT_COLUMNS)
@@ -561,9 +561,8 @@ def _streamed_totals(spark: SparkSession, tables_dir: str | RetailTables, name:
     ingesting = _start_stream_ingest(spark, t, out, feed_source, files_per_trigger)
     seed_path, result = f"{out}/{name}_history", f"{out}/{name}"
     # The history aggregate does not depend on the feed: compute it while it is ingested.
-    seed = _write_once(spark, lambda: aggregate(t, t.sales), seed_path)
-    _write_once(spark, lambda: merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))),
-                result)
+    seed = write_once(lambda: aggregate(t, t.sales), seed_path, spark)
+    write_once(lambda: merge(seed, aggregate(t, spark.createDataFrame([], ingest_stream.APPENDED_SCHEMA))), result, spark)
     ingest_stream.await_all(ingesting)
     appended = f"{out}/appended_sales"
     if not ingest_stream.appended_sales(spark, appended).isEmpty():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,19 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/salescope/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def write_once(df: Callable[[], DataFrame], path: str, spark: SparkSession) -> DataFrame:
+    """The table at ``path``, written from ``df()`` unless an earlier run finished writing it."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage(df: DataFrame, name: str = "stage", reader: SparkSession | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and return the
     stored table.
