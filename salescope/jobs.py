@@ -479,11 +479,12 @@ def incremental_alerts(spark: SparkSession, tables_dir: str | RetailTables, thre
     t = _tables(spark, tables_dir)
     out = output_dir or new_work_dir(spark, "incremental_alerts")
     log_path, appended = f"{out}/alert_log", f"{out}/appended_sales"
+    # Whether a sale is stored needs no deduplication; the replay does. Appended sales are unique.
     stored = ingest.with_appended(spark, t.raw_sales, appended)
-    # Whether a sale is stored needs no deduplication; the replay below does.
     batch = stage(ingest.new_sales(ingest.first_valid_lines(ingest.parse_feed(t.feed)), stored), "feed_batch")
-    history = stage(stored.dropDuplicates(["sales_id"]).select(*ALERT_COLUMNS_READ), "alert_history")
-    original = alerts.threshold_crossings(_history_events(t), t.products, threshold)
+    events = _history_events(t)
+    history = events.unionByName(ingest.read_sales(spark, [appended]).select(*ALERT_COLUMNS_READ))
+    original = alerts.threshold_crossings(events, t.products, threshold)
     prior = original.select("product_id").union(alerts.read_alert_log(spark, log_path).select("product_id"))
     found = alerts.incremental_alerts(history, batch, t.products, threshold, prior=prior)
     written = alerts.append_alerts(spark, found, log_path, "feed_seq")

@@ -214,19 +214,20 @@ def ranking_report(sales: DataFrame, products: DataFrame, categories: DataFrame,
     Combines the leading seller and whether their share passes ``threshold_pct``,
     the customer reach, and the category share and rank. The sales are staged once
     (deduplicated, pruned to the four columns the reports read, written as a table
-    in the checkpoint folder) and every part reads that staged result instead of
-    deduplicating the fact again.
+    in the checkpoint folder). All parts but the reach then work on units per product and
+    seller, a table that doesn't grow with the sales.
     """
     staged = stage(sales.select("product_id", "salesperson_id", "customer_id", "quantity"), "ranking_sales")
-    sellers = seller_concentration(staged, products, employees, k, threshold_pct).select(
+    units = stage(seller_units_summary(staged).withColumnRenamed("units", "quantity"), "seller_units")
+    sellers = seller_concentration(units, products, employees, k, threshold_pct).select(
         "product_id", "salesperson_id", "seller_name", "seller_units",
         F.col("share_label").alias("seller_share_label"), "exceeds_threshold")
     reach = customer_reach(staged, products, k).select("product_id", "unique_customers",
                                                         "total_customers", "reach_label")
-    category = category_share(staged, products, categories, k).select(
+    category = category_share(units, products, categories, k).select(
         "product_id", "category_name", "category_units",
         F.col("share_label").alias("category_share_label"), "category_rank")
-    return top_products(staged, products, k) \
+    return top_products(units, products, k) \
         .join(sellers, "product_id", "left").join(reach, "product_id", "left") \
         .join(category, "product_id", "left")
 
