@@ -24,9 +24,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTAINERS = frozenset("article body div main section table td".split())
 SKIPPED = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg "
                     "template textarea".split())
-SKIPPED_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|"
-                          r"menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-                          r"subscribe|widget)(?:$|[\s_-])", re.I)
+# Class names, ids and roles that mark what is not content. Each consists of one of the first
+# words, alone or with some of the second: "cookie-notice" and "sidebar-left", not "no-sidebar".
+UNWANTED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
+                     "cookies disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related "
+                     "share sharing sidebar social sponsor sponsored subscribe widget".split())
+BESIDE = frozenset("area articles bar block bottom box buttons container form global icons inner left links list main media "
+                   "outer posts primary right secondary section site top wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# What becomes of an element's text: it goes, or all but its headings go. Numbers from 0 on stand
+# for the elements with unwanted names, whose text goes unless it is most of the page's.
+GONE, HEADINGS_STAY, STAYS = -1, -2, None
 CELLS = frozenset("td th caption".split())
 AFTER_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
                     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
@@ -43,6 +51,15 @@ BELL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 MOST = 0.8  # share of the high lines' text that the core of the content holds
 
 
+def unwanted(names: str) -> bool:
+    """Whether one of the class names, ids or roles marks an element that is not content."""
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name))
+        if words & UNWANTED and words <= UNWANTED | BESIDE:
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
     """Lines of a page: their text, number of tags and innermost container."""
 
@@ -50,7 +67,9 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents = [-1]           # of each container; the page itself is container 0
         self.kinds = [""]             # tag of each container
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, skipped
+        self.open: list[tuple[str, int, int | None]] = [("", 0, STAYS)]  # tag, container, what becomes of its text
+        self.around: list[int | None] = []  # for each element with an unwanted name, the one around it
+        self.fates: list[int | None] = []
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.places: list[int] = []
@@ -63,6 +82,7 @@ class PageLines(HTMLParser):
             self.texts.append(text)
             self.tags.append(self._tags)
             self.places.append(self.open[-1][1])
+            self.fates.append(self.open[-1][2])
             self._tags = 0
         self._pieces = []
 
@@ -87,16 +107,25 @@ class PageLines(HTMLParser):
             self.end_implied(tag)
         if tag in VOID:
             return
-        _, place, skipped = self.open[-1]
-        if not skipped:
-            names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            skipped = tag in SKIPPED or tag not in ("article", "body", "html", "main") and bool(SKIPPED_NAME.search(names))
+        _, place, around = self.open[-1]
+        fate = around
+        if around == HEADINGS_STAY and tag in HEADINGS:
+            fate = STAYS
+        elif around not in (GONE, HEADINGS_STAY) and tag in SKIPPED:
+            titled = tag == "header" and any(kind in ("article", "main") for kind, _, _ in self.open)
+            fate = HEADINGS_STAY if titled else GONE
+        elif around not in (GONE, HEADINGS_STAY) and tag not in HEADINGS | {"article", "body", "html", "main"} \
+                and unwanted(" ".join(value for name, value in attrs if value and name in ("class", "id", "role"))):
+            fate = GONE
+            if tag not in INLINE:
+                fate = len(self.around)
+                self.around.append(around)
         if tag in CONTAINERS:
             self.parents.append(place)
             self.kinds.append(tag)
             place = len(self.parents) - 1
-        if skipped or tag not in INLINE:
-            self.open.append((tag, place, skipped))
+        if fate == GONE or tag not in INLINE:
+            self.open.append((tag, place, fate))
 
     def handle_startendtag(self, tag, attrs):
         self._tags += 1
@@ -112,9 +141,22 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if self.open[-1][2] not in (GONE, HEADINGS_STAY):
             self._pieces.append(data)
 
+    def drop_unwanted(self) -> None:
+        """Drop the lines of elements with unwanted names, but not of those that hold most of the text."""
+        sizes = [0] * len(self.around)
+        for text, fate in zip(self.texts, self.fates):
+            while fate is not STAYS:
+                sizes[fate] += len(text)
+                fate = self.around[fate]
+        stays, whole = {STAYS: True}, sum(map(len, self.texts))
+        for element, around in enumerate(self.around):
+            stays[element] = stays[around] and 2 * sizes[element] > whole
+        kept = [i for i, fate in enumerate(self.fates) if stays[fate]]
+        self.texts, self.tags, self.places = ([values[i] for i in kept] for values in (self.texts, self.tags, self.places))
+
 
 def high_lines(ratios: np.ndarray) -> np.ndarray:
     """Which smoothed ratios belong to the higher of two clusters (all, if they are alike)."""
@@ -150,6 +192,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
+    page.drop_unwanted()
     if not page.texts:
         return ""
     chars = np.fromiter(map(len, page.texts), float, len(page.texts))

@@ -254,3 +254,23 @@ def test_main_text_of_nested_and_split_articles(page):
 def test_skipped_elements_end_without_end_tags(page):
     a, b = _paragraph("a", 20), _paragraph("b", 20)
     assert html_text.main_text(f"<body><article>{page.format(a=a, b=b)}</article>") == f"{a}{b}".strip()
+
+
+PARAGRAPH = "<p>" + "The council met on Monday to talk about the new bridge. " * 4 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="no-sidebar"><h1>Bridge</h1>{PARAGRAPH}</div></body>',
+    f'<body><div class="has-footer wide"><h1>Bridge</h1>{PARAGRAPH}</div><div class="site-footer">Imprint</div></body>',
+    f'<article><h1 class="page-header">Bridge</h1>{PARAGRAPH}<div class="social-links">Tell others</div></article>',
+    f'<header><h1>The Paper</h1></header><article><header><h1>Bridge</h1>by A. B.</header>{PARAGRAPH}'
+    f'<div class="comments">{PARAGRAPH}</div></article>',
+    f'<div class="widget"><h1>Bridge</h1>{PARAGRAPH}<div class="ad">Buy now</div></div>',
+])
+def test_class_names_do_not_cost_an_article(page):
+    assert html_text.main_text(page) == "Bridge " + " ".join(PARAGRAPH[3:-4].split())
+
+
+def test_sections_named_like_unwanted_parts_stay():
+    page = f'<article><h1>Pay</h1>{PARAGRAPH}<section id="social-security"><h2>Later</h2>{PARAGRAPH}</section></article>'
+    assert html_text.main_text(page).count("council") == 8
