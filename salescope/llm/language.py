@@ -22,7 +22,7 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 GRAMS = (4, 3, 2, 1)
 TRAIN_DOCS = 1_000      # labelled documents per language that a model is fitted on
-MODEL_WORDS = 100_000   # most frequent words, and as many n-grams, that a model keeps
+KNOWN_FROM = 2          # occurrences in those documents that make a word known; rarer ones count as n-grams
 MEMO_WORDS = 1_000_000  # unseen words whose scores a task remembers before it starts anew
 
 
@@ -71,7 +71,7 @@ class LanguageModel:
         def score(text: str | None) -> tuple[str, float]:
             nonlocal places, table
             found = WORD.findall((text or "").lower())
-            if not found or not self.languages:
+            if not self.languages or not any(letter.isalpha() for word in found for letter in word):
                 return UNKNOWN, 0.0
             if len(places) > MEMO_WORDS:
                 places, table = dict(self.words), self.word_logs
@@ -108,11 +108,11 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns, (pa.string(), pa.bool_(), pa.string(), pa.int64()))], ["lang", "whole", "piece", "n"])
 
 
-def fit(labelled: DataFrame, train_docs: int = TRAIN_DOCS, model_words: int = MODEL_WORDS) -> LanguageModel:
+def fit(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Fit on (doc_id, text, lang) rows; rows without text or lang teach nothing.
 
-    At most about ``train_docs`` documents per language are read, and the most frequent
-    ``model_words`` words and n-grams are kept, which bounds the model.
+    At most about ``train_docs`` documents per language are read, which bounds the model. It
+    keeps all their n-grams, and every word that occurs twice or more.
     """
     sample = sample_per_label(labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull()),
                               "lang", train_docs)
@@ -120,8 +120,7 @@ def fit(labelled: DataFrame, train_docs: int = TRAIN_DOCS, model_words: int = MO
         .groupBy("whole", "piece", "lang").agg(F.sum("n").alias("n"))
     pieces = counts.groupBy("whole", "piece").agg(F.sum("n").alias("total"),
                                                   F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    tables = [pieces.where(kind).orderBy(F.desc("total"), "piece").limit(model_words).collect()
-              for kind in ("whole", "not whole")]
+    tables = [pieces.where(kind).orderBy("piece").collect() for kind in (f"whole and total >= {KNOWN_FROM}", "not whole")]
     languages = sorted({lang for rows in tables for r in rows for lang in r["by"]})
 
     def logs(rows: list) -> tuple[dict[str, int], np.ndarray]:

@@ -154,5 +154,6 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     kept = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")) \
         .select(F.col("first.row_key").alias("_row_key"))
     same = Window.partitionBy("_row_key").orderBy("_row_key")
-    return docs.withColumn("_row_key", _row_key()).join(kept, "_row_key", "left_semi") \
-        .withColumn("_nth", F.row_number().over(same)).where("_nth = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(_row_key().alias("_row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(kept, "_row_key", "left_semi").withColumn("_nth", F.row_number().over(same)) \
+        .where("_nth = 1").select("row.*")

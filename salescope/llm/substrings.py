@@ -170,16 +170,19 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("_key", "doc", F.inline("runs"))
     own = runs.where("anchor = 0 and content = 0").select("_key", "start", "stop")
     runs = runs.where("anchor != 0 or content != 0")
-    shared = _repeated(runs, "anchor", (F.min("content") != F.max("content")).alias("differ"))
+    # What repeats is stored first, so that the joins can split a passage that very many documents hold.
+    shared = stage(_repeated(runs, "anchor", (F.min("content") != F.max("content")).alias("differ")), "anchors")
     met = stage(runs.join(shared, "anchor").where(F.col("differ") | later).select("_key", "start", "stop", "differ"), "met")
     unsure = met.where("differ").groupBy("_key").agg(F.collect_list(F.struct("start", "stop")).alias("at"))
     windows = stage(texts.join(unsure, "_key").select(
         "_key", "doc", _window_column(F.col("text"), F.col("at.start"), F.col("at.stop"), min_words).alias("windows")),
         "windows").select("_key", "doc", F.inline("windows"))
-    passages = windows.join(_repeated(windows, "window"), "window").where(later) \
+    passages = windows.join(stage(_repeated(windows, "window"), "repeated"), "window").where(later) \
         .select("_key", "start", (F.col("start") + min_words).alias("stop")) \
         .union(met.where("not differ").select("_key", "start", "stop")).union(own) \
         .groupBy("_key").agg(F.collect_list(F.struct("start", "stop")).alias("_cut"))
     cut = _cut_column(F.col("text"), F.col("_cut.start"), F.col("_cut.stop"), min_words)
-    columns = [cut.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumn("_key", key).join(passages, "_key", "left").select(*columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select(key.alias("_key"), "text", others.alias("_row")).join(passages, "_key", "left") \
+        .select("_row", cut.alias("text")).select(*["text" if c == "text" else F.col("_row").getField(c).alias(c)
+                                                    for c in docs.columns])

@@ -274,3 +274,24 @@ def test_class_names_do_not_cost_an_article(page):
 def test_sections_named_like_unwanted_parts_stay():
     page = f'<article><h1>Pay</h1>{PARAGRAPH}<section id="social-security"><h2>Later</h2>{PARAGRAPH}</section></article>'
     assert html_text.main_text(page).count("council") == 8
+
+
+def test_symbols_that_are_no_letters_have_no_language(spark, docs):
+    model = language.fit(docs)
+    rows = [(1, "² ½ ③"), (2, "m²"), (3, "12 + 3")]
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert [r.lang_pred == "und" for r in found] == [True, False, True]
+
+
+def test_columns_of_any_name_come_through_every_stage(spark, docs, tmp_path):
+    names = ["_key", "_cut", "_row_key", "_row", "_nth", "row", "a.b"]
+    given = docs.select("*", *[F.concat(F.lit(f"{n} "), F.coalesce("row", F.lit(""))).alias(f"own {n}") for n in names]) \
+        .drop("row").withColumnsRenamed({f"own {n}": n for n in names})
+    given.write.parquet(str(tmp_path / "rows"))
+    given = spark.read.parquet(str(tmp_path / "rows"))
+    own = {r.row: tuple(r[n] for n in names) for r in given.collect()}
+    for stage in (simhash.keep_one_of_each, substrings.without_repeats, mixing.mixed,
+                  lambda d: language.keep_known(d, language.fit(docs))):
+        kept = stage(given)
+        assert kept.columns == given.columns
+        assert kept.count() and all(tuple(r[n] for n in names) == own[r.row] for r in kept.collect())
