@@ -1,7 +1,9 @@
 """From raw documents to training tokens: the stages of the corpus pipeline, in order.
 
 Each stage takes (spark, docs, tables folder) and returns the documents it keeps, with
-their columns; the last returns token ids.
+their columns, further ones included; the last returns token ids. Nulls in any column,
+empty texts, repeated rows and empty tables pass; what each operator makes of them stands
+with it.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 
 from salescope.llm import bpe, language, mixing, simhash, substrings
 from salescope.llm.queries import RANKS
-from salescope.session import stage
+from salescope.session import new_work_dir, staged_tables_released
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told: texts that are null or have no letter."""
     labelled = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return language.keep_known(docs, language.fit(labelled))
 
@@ -55,8 +57,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table, each stored before the next reads it."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """All stages over the documents table, each stored before the next reads it.
+
+    What a stage keeps for itself is deleted once its result is stored.
+    """
+    docs, out = spark.read.parquet(f"{tables_dir}/documents.parquet"), new_work_dir(spark, "corpus")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, tables_dir), name.replace(" ", "-"))
+        path = f"{out}/{name.replace(' ', '-')}"
+        with staged_tables_released(spark):
+            function(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
