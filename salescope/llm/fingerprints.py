@@ -1,45 +1,69 @@
 """Document fingerprints that add up: a homomorphic hash of a text's set of paragraphs.
 
 Every paragraph is hashed to a wide vector of +1 and -1, and a text's fingerprint is their
-sum modulo 2^16 in each place. Paragraph order doesn't matter, and paragraphs can be added
+sum modulo 2^32 in each place. Paragraph order doesn't matter, and paragraphs can be added
 to or taken from a fingerprint without reading the rest of the text. Sums of such vectors
-also tell how much two texts share. Long paragraphs are taken sentence by sentence.
+also tell how much two texts share. Paragraphs are taken sentence by sentence, and long
+sentences in pieces that end where the letters before the cut hash to a chosen value, so
+that an edit changes only the pieces it touches.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACES = 256
-PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]+|[^\n.!?]+$")
+STOPS = "\n.!?\u3002\uff01\uff1f\u0964\u061f\u06d4"  # line break and full stops of several scripts
+CONTEXT = 12       # characters that decide on a cut inside a sentence
+PIECE_BITS = 6     # such a cut comes about every 2^PIECE_BITS characters
 AT_ONCE = 1 << 14  # paragraphs that are summed together
 
 
+def parts_of(text: str) -> list[str]:
+    """Sentences of ``text`` without outer white space, cut further where their letters say so."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    if not len(codes):
+        return []
+    stops = np.isin(codes, [ord(c) for c in STOPS])
+    ends = stops & ~np.append(stops[1:], False)
+    if len(codes) > CONTEXT:
+        rolled = np.zeros(len(codes) - CONTEXT, np.uint32)
+        for back in range(CONTEXT):
+            rolled = rolled * np.uint32(0x01000193) + codes[back:back + len(rolled)]
+        seen = np.cumsum(stops)
+        within = seen[CONTEXT - 1:-1] - np.append(0, seen[:-CONTEXT - 1]) == 0
+        ends[CONTEXT - 1:-1] |= within & (rolled * np.uint32(0x9E3779B1) >> np.uint32(32 - PIECE_BITS) == 0)
+    cuts = [0, *(np.flatnonzero(ends) + 1).tolist(), len(codes)]
+    return [part for start, end in zip(cuts, cuts[1:]) if (part := text[start:end].strip())]
+
+
 def vector(text: str | None) -> np.ndarray:
-    """Sum of the vectors of a text's paragraphs, as 16-bit numbers that wrap around."""
-    parts = [p for part in PARAGRAPH.findall(text or "") if (p := part.strip())]
+    """Sum of the vectors of a text's paragraphs, as 32-bit numbers that wrap around.
+
+    No text is long enough to repeat a paragraph so often that a sum comes round to another.
+    """
+    parts = parts_of(text or "")
     total = np.zeros(PLACES, np.int64)
     for at in range(0, len(parts), AT_ONCE):
         own = [part.encode("utf-8", "surrogatepass") for part in parts[at:at + AT_ONCE]]
         hashes = b"".join([xxhash.xxh3_128_digest(part, seed) for part in own for seed in (1, 2)])
         bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(len(own), -1), axis=1)
         total += 2 * bits.sum(axis=0, dtype=np.int64) - len(own)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def written(fingerprint: np.ndarray) -> str:
-    return base64.b64encode(fingerprint.astype("<u2").tobytes()).decode()
+    return base64.b64encode(fingerprint.astype("<u4").tobytes()).decode()
 
 
 def read(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u2")
+    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
 def with_added(fingerprint: str, text: str) -> str:
@@ -53,12 +77,14 @@ def with_removed(fingerprint: str, text: str) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share of paragraphs that two texts have in common, 1 for equal fingerprints."""
+    """Estimated share of their paragraphs that two texts have in common, 1 for equal fingerprints.
+
+    Two texts of equal length that agree in half their paragraphs come out near one half.
+    """
     if a == b:
         return 1.0
-    x, y = (read(f).view(np.int16).astype(float) for f in (a, b))
-    both = x @ y
-    return float(min(1.0, max(0.0, both / (x @ x + y @ y - both))))
+    x, y = (read(f).view(np.int32).astype(float) for f in (a, b))
+    return float(min(1.0, max(0.0, 2 * (x @ y) / (x @ x + y @ y))))
 
 
 def fingerprint_column(text: Column) -> Column:
@@ -80,3 +106,25 @@ def likeness_column(a: Column, b: Column) -> Column:
                          for x, y in zip(left.to_pylist(), right.to_pylist())], pa.float64())
 
     return of(a, b)
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, next_text); next by descending doc_id, after the last document the first.
+
+    Documents are sorted in ranges of doc_id; the first document of each range also visits
+    the range before it, so that texts are shuffled once.
+    """
+    spark = docs.sparkSession
+    order = F.coalesce("doc_id", F.lit(-2 ** 63))
+    rows = docs.select(order.alias("at"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = rows.agg(F.percentile_approx("at", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] or []
+    cuts = F.array(*[F.lit(c) for c in sorted(set(found))]).cast("array<bigint>")
+    ranged = rows.withColumn("range", F.size(F.filter(cuts, lambda c: c < F.col("at"))))
+    tops = [tuple(r) for r in ranged.groupBy("range").agg(F.max("at")).orderBy(F.desc("range")).collect()]
+    visits = [(top, r) for (r, _), (_, top) in zip(tops, [*tops[1:], *tops[:1]])]
+    guests = rows.join(F.broadcast(spark.createDataFrame(visits, "at long, range int")), "at")
+    both = ranged.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+    following = Window.partitionBy("range").orderBy("guest", F.desc("at"), "text")
+    return both.select("doc_id", "text", "guest", F.lead("text").over(following).alias("next_text")) \
+        .where("not guest").drop("guest")

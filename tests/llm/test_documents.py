@@ -220,6 +220,28 @@ def test_fingerprints_add_up():
     assert fingerprints.likeness(of(None), of("")) == 1.0
 
 
+def test_fingerprints_tell_many_repeats_apart():
+    of = lambda text: fingerprints.written(fingerprints.vector(text))
+    assert len({of("one\n" * 32_768), of("two\n" * 32_768), of("one\n" * 65_536), of("")}) == 4
+
+
+def test_texts_without_full_stops_are_like_their_edited_copies():
+    text, other = (" ".join(hashlib.sha256(f"{kind}{n}".encode()).hexdigest()[:7] for n in range(600)) for kind in "ab")
+    of = lambda text: fingerprints.written(fingerprints.vector(text))
+    half = len(text) // 2
+    assert 0.3 < fingerprints.likeness(of(text), of(text[:half] + other[:half])) < 0.7
+    assert fingerprints.likeness(of(text), of(other)) < 0.3
+
+
+def test_sentences_are_cut_alike_anywhere():
+    long = " ".join(f"w{n * n}" for n in range(300))
+    assert len(fingerprints.parts_of(long)) > 5
+    for before, after in [("", ""), ("x.\n", ". y"), ("\u3002", "\u3002")]:
+        cut = fingerprints.parts_of(before + long + after)
+        assert sum(part in cut for part in fingerprints.parts_of(long)) >= len(fingerprints.parts_of(long)) - 1
+    assert fingerprints.parts_of("") == fingerprints.parts_of(" \n") == []
+
+
 def test_main_text_of_a_page():
     # A made-up page.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
