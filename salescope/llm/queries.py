@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four folds out of five."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels.where(_fold(5) != 0))
     return toxicity.score(docs, model).select("doc_id", "held_out", F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

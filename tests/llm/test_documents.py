@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -186,14 +187,47 @@ def test_language_of_known_and_unseen_words(spark, docs):
     assert kept.columns == docs.columns and kept.where("text is null or trim(text) = ''").count() == 0
 
 
+def _toxicity_of(spark, insult, usual, asked):
+    """Scores of ``asked`` after made-up texts in which only ``insult`` tells the classes apart."""
+    rows = [(i, f"{_text(8)} {insult if i % 2 else usual(i)} {_text(4)}", i % 2) for i in range(600)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    asked = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    return [r.toxicity for r in toxicity.score(asked, model).orderBy("doc_id").collect()]
+
+
 def test_toxicity_sees_through_inserted_characters(spark):
-    # Made-up sentences; the insult is the only word that tells the classes apart.
-    rows = [(i, f"{_text(8)} {'idiot' if i % 2 else WORDS[i % 90]} {_text(4)}", i % 2) for i in range(600)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    asked = [(1, "you idiot"), (2, "you id*iot"), (3, WORDS[3]), (4, None), (5, "")]
-    found = {r.doc_id: r.toxicity for r in
-             toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert found[1] > 0.5 and found[2] > found[3] and found[3] < 0.5 and found[4] == found[5] < 0.5
+    found = _toxicity_of(spark, "idiot", lambda i: WORDS[i % 90],
+                         ["you idiot", "you id*iot", "you id iot", "you i d i o t", WORDS[3], None, ""])
+    assert found[0] > 0.5 and found[3] > 0.5
+    assert min(found[1:3]) > found[4] and found[4] < 0.5 and found[5] == found[6] < 0.5
+
+
+def test_toxicity_of_two_ordinary_words_in_any_script(spark):
+    # Each word alone is as common in clean texts; the second pair is Cyrillic.
+    for one, two in (("dirty", "swine"), ("\u0441\u0442\u0430\u0440\u044b\u0439", "\u043e\u0441\u0435\u043b")):
+        found = _toxicity_of(spark, f"{one} {two}", lambda i: f"{one} {_text(3)} {two}",
+                             [f"you {one} {two}", f"you {one} man", f"a {two}", f"so {one}. {two} run"])
+        assert found[0] > 0.5 > max(found[1:])
+
+
+def test_kernel_sums_equal_a_plain_count(monkeypatch):
+    weights = np.random.default_rng(3).normal(size=1 << toxicity.TABLE_BITS)
+    text = toxicity.plain("Ab c*d efg. hij K\u00e4\u00df x-y")
+    phrases = toxicity.Phrases([toxicity.plain(""), text])
+    assert sorted(phrases[i] for i in range(len(phrases.start))) == sorted(
+        [" ab ", " c*d ", " efg. ", " hij ", " k\u00e4\u00df ", " x-y ", " ab c*d ", " c*d efg. ", " hij k\u00e4\u00df ", " k\u00e4\u00df x-y "])
+    for i, value in enumerate(phrases.weigh(weights)):
+        letters = np.array([1 if c == " " else ord(c) if c.isalpha() else 0 for c in phrases[i]], np.uint32)
+        own = [(weights[t], toxicity.DECAY ** (end - 2)) for end, triple, whole in toxicity.triples(letters)
+               for t, there in zip(triple, whole) if there]
+        norm = max(1.0, sum(decay ** 2 for _, decay in own)) ** 0.5
+        assert value == pytest.approx(sum(w * decay for w, decay in own) / norm)
+    long = toxicity.plain(_text(500))
+    model = toxicity.ToxicityModel(weights, 0.0)
+    whole = model.judge([long, None, "x"])
+    monkeypatch.setattr(toxicity, "CHARS_AT_ONCE", 50)
+    assert [p for _, p in model.judge([long, None, "x"])] == [p for _, p in whole]
 
 
 def test_chat_examples_read_back(spark):
