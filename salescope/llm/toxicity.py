@@ -29,7 +29,7 @@ from salescope.session import stage
 TRAIN_TEXTS = 3_000      # labelled texts per class that a model is fitted on
 PHRASE = 2               # words in the longest phrase that is judged as one
 LANDMARKS = 160
-FITS = 3                 # fits, each on the worst phrases that the one before found
+FITS = 5                 # fits, each on the worst phrases that the one before found
 SPAN = 6                 # characters from the first to the last of a triple, gaps included
 DECAY = 0.5              # weight of each character in a gap
 TABLE_BITS = 18          # triples are hashed to 2^TABLE_BITS weights
