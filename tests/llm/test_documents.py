@@ -189,7 +189,10 @@ def test_language_of_known_and_unseen_words(spark, docs):
 
 def _toxicity_of(spark, insult, usual, asked):
     """Scores of ``asked`` after made-up texts in which only ``insult`` tells the classes apart."""
+    before = RNG.getstate()
+    RNG.seed(7)  # the same texts whichever tests ran before
     rows = [(i, f"{_text(8)} {insult if i % 2 else usual(i)} {_text(4)}", i % 2) for i in range(600)]
+    RNG.setstate(before)
     rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(rows.drop("toxic"), rows.select("doc_id", "toxic"))
     asked = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
