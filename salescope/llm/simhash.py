@@ -75,6 +75,21 @@ def _near(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
+def _index_members(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(bit, rest, fingerprint, first) for every index key, bit and rest, that fingerprints share.
+
+    ``first`` is the smallest fingerprint under the key. Size estimates miss that the
+    index has 64 rows a fingerprint, so the join is told to merge: Spark would otherwise
+    send the whole index through the driver.
+    """
+    masks = F.array(*[F.lit(m) for m in segment_masks(max_bits)])
+    index = prints.select("fingerprint", F.posexplode(F.transform(masks, lambda m: m.bitwiseAND(F.col("fingerprint"))))
+                          .alias("bit", "rest"))
+    shared = index.groupBy("bit", "rest").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")) \
+        .where("n > 1").drop("n")
+    return index.join(shared.hint("merge"), ["bit", "rest"])
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(node, root) for every fingerprint linked to another one: ``root`` names its group.
 
@@ -84,12 +99,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     one key is then compared exactly: the members outside the smallest one's group with
     all members of other groups. No link is lost, and no group is expanded into pairs.
     """
-    masks = F.array(*[F.lit(m) for m in segment_masks(max_bits)])
-    index = prints.select("fingerprint", F.posexplode(F.transform(masks, lambda m: m.bitwiseAND(F.col("fingerprint"))))
-                          .alias("bit", "rest"))
-    shared = index.groupBy("bit", "rest").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
-    members = stage(index.join(shared, ["bit", "rest"]), "simhash-members")
+    members = stage(_index_members(prints, max_bits), "simhash-members")
     groups = connected_components(members.where(_near("fingerprint", "first", max_bits))
                                   .select(F.col("fingerprint").alias("a"), F.col("first").alias("b")))
     groups = stage(groups, "simhash-groups")

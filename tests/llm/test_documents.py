@@ -70,6 +70,12 @@ def test_links_between_fingerprints_are_complete(spark):
     assert {v: found.get(v, v) for v in signed} == expected
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.range(1000).withColumnRenamed("id", "fingerprint")
+    plan = simhash._index_members(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_and_the_one_kept(docs, nothing):
     rows = [(r.doc_id, r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()]
     assert len(rows) == len(ROWS)
