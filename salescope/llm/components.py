@@ -24,17 +24,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     links no longer change: each node hands its larger neighbours to the smallest
     neighbour, then its smaller ones. A chain of n nodes takes about log n rounds.
     Minimums are pre-aggregated and the join back splits skewed nodes, so a node may
-    hold any share of the links. Each round is stored in the shared folder.
+    hold any share of the links. Joins merge sorted rows, so that no table of nodes goes
+    through the driver. Each round is stored in the shared folder.
     """
     links = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
     seen = None
     while True:
         both = _both_ways(links)
-        large = both.join(_smallest_neighbour(both), "a").where("b > a") \
+        large = both.join(_smallest_neighbour(both).hint("merge"), "a").where("b > a") \
             .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         roots = _smallest_neighbour(large)
-        small = large.join(roots, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")) \
+        small = large.join(roots.hint("merge"), "a").where("b <> root") \
+            .select(F.col("b").alias("a"), F.col("root").alias("b")) \
             .union(roots.select("a", F.col("root").alias("b"))).where("a <> b").distinct()
         links = stage(small, "links")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

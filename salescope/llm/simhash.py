@@ -4,6 +4,9 @@ Fingerprints are cut into so few segments that two near ones agree, in at least
 segment, in all but at most one bit. Each fingerprint is indexed under every such
 segment with one bit masked; near fingerprints then share an index key, which an
 equality join finds and a bit count verifies.
+
+Every table here grows with the documents, so all joins are told to merge sorted rows: a
+broadcast would collect one side in the driver's memory.
 """
 
 from __future__ import annotations
@@ -106,20 +109,20 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def grouped(df: DataFrame, column: str, name: str) -> DataFrame:
         of = groups.select(F.col("node").alias(column), F.col("root").alias(name))
-        return df.join(of, column, "left").withColumn(name, F.coalesce(name, column))
+        return df.join(of.hint("merge"), column, "left").withColumn(name, F.coalesce(name, column))
 
     placed = grouped(grouped(members, "fingerprint", "group"), "first", "first_group")
     mixed = placed.where(F.col("group") != F.col("first_group")).select("bit", "rest").distinct()
-    open_keys = stage(placed.join(mixed, ["bit", "rest"]), "simhash-open")
+    open_keys = stage(placed.join(mixed.hint("merge"), ["bit", "rest"]), "simhash-open")
     outside = open_keys.where(F.col("group") != F.col("first_group")) \
         .select("bit", "rest", F.col("fingerprint").alias("other"), F.col("group").alias("other_group"))
-    bridges = outside.join(open_keys, ["bit", "rest"]) \
+    bridges = outside.join(open_keys.hint("merge"), ["bit", "rest"]) \
         .where((F.col("group") != F.col("other_group")) & _near("fingerprint", "other", max_bits)) \
         .select(F.col("group").alias("a"), F.col("other_group").alias("b"))
     merged = connected_components(bridges).select(F.col("node").alias("group"), F.col("root").alias("merged"))
     nodes = groups.select("node", F.col("root").alias("group")) \
         .union(merged.select(F.col("group").alias("node"), "group")).distinct()
-    return nodes.join(merged, "group", "left").select("node", F.coalesce("merged", "group").alias("root"))
+    return nodes.join(merged.hint("merge"), "group", "left").select("node", F.coalesce("merged", "group").alias("root"))
 
 
 def _row_key() -> Column:
@@ -135,9 +138,11 @@ def _placed(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
     groups = stage(link_fingerprints(distinct.select("fingerprint"), max_bits), "simhash-links") \
         .withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = distinct.join(groups.hint("merge"), "fingerprint", "left") \
+        .withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(grouped.join(smallest, "root").drop("first_doc"), "fingerprint")
+    placed = grouped.join(smallest.hint("merge"), "root").drop("first_doc")
+    return prints.join(placed.hint("merge"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -165,5 +170,5 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         .select(F.col("first.row_key").alias("_row_key"))
     same = Window.partitionBy("_row_key").orderBy("_row_key")
     rows = docs.select(_row_key().alias("_row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(kept, "_row_key", "left_semi").withColumn("_nth", F.row_number().over(same)) \
+    return rows.join(kept.hint("merge"), "_row_key", "left_semi").withColumn("_nth", F.row_number().over(same)) \
         .where("_nth = 1").select("row.*")

@@ -10,7 +10,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, chat, fingerprints, html_text, language, mixing, quality, simhash, substrings, toxicity
+from salescope.llm import (
+    bpe, chat, components, fingerprints, html_text, language, mixing, quality, simhash, substrings, toxicity)
+from salescope.session import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
 RNG = random.Random(5)
@@ -76,6 +78,20 @@ def test_fingerprint_index_is_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_are_joined_without_broadcasts(docs, monkeypatch):
+    plans = []
+
+    def planned(df, *names):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, *names)
+
+    monkeypatch.setattr(simhash, "stage", planned)
+    monkeypatch.setattr(components, "stage", planned)
+    plans.append(simhash.keep_one_of_each(docs)._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_near_duplicates_and_the_one_kept(docs, nothing):
     rows = [(r.doc_id, r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()]
     assert len(rows) == len(ROWS)
