@@ -10,13 +10,15 @@ its first 32-bit word and a checksum of its ids, so stretches are decoded side b
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,67 +41,124 @@ BLOCK_DDL = ("part int, first long, doc_ids array<long>, sizes array<int>, "
              "checkpoints array<struct<at: int, states: binary, checksum: long>>, words binary")
 
 TEXTS_AT_ONCE = 5000
+WORDS_AT_ONCE = 200
 REMEMBERED = 300_000  # pieces whose ids a Python worker keeps; all others are encoded again
-SPACE = "\u0120"  # stands for a space in byte-level vocabularies
-# Bytes after which a space may be the last of several: white space and what may begin it.
-MAY_BE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
-LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-ENDS_WORD = ~LETTER & (np.arange(256) < 128)
-PRINTED = np.isin(np.arange(256), range(33, 127))
+BYTE_PLACES = np.arange(0, 32, 8, dtype=np.uint32)[:, None]
+# What a byte of UTF-8 text may be, as flags. MAY_BE_SPACE: white space or what may begin it.
+# LATIN_1 followed by LATIN_2 is a letter from \u00c0 to \u00ff.
+SPACE, BREAK, LETTER, ENDS_WORD, PRINTED, MAY_BE_SPACE, LATIN_1, LATIN_2 = (1 << i for i in range(8))
+LETTERS = {*range(65, 91), *range(97, 123)}
+MEMBERS = {SPACE: {32}, BREAK: {10}, LETTER: LETTERS, ENDS_WORD: {*range(128)} - LETTERS, PRINTED: {*range(33, 127)},
+           MAY_BE_SPACE: {*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3},
+           LATIN_1: {0xC3}, LATIN_2: {*range(0x80, 0xC0)} - {0x97, 0xB7}}
+KINDS = bytes(sum(flag for flag, members in MEMBERS.items() if byte in members) for byte in range(256))
+WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"  # not split before merging
+
+
+def _byte_letters() -> np.ndarray:
+    """The character that stands for each byte in byte-level vocabularies; a line break stays itself."""
+    letters = np.arange(256, dtype="<u4")
+    unprinted = np.flatnonzero(~np.isin(letters, [*range(33, 127), *range(161, 173), *range(174, 256)]))
+    letters[unprinted] = 256 + np.arange(len(unprinted))
+    letters[10] = 10
+    return letters
+
+
+class _Encoder:
+    """A tokenizer, and the ids that it gave to pieces of text before."""
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Words are merged many at a time. No merge has the line break between them, which gets an id of its own.
+        parts = json.loads(definition)
+        model = parts["model"]
+        self.between = model["vocab"]["\n"] = max(model["vocab"].values(), default=-1) + 1
+        alone = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Isolated", "invert": False}
+        self.merger = Tokenizer.from_str(json.dumps({
+            "version": parts["version"], "added_tokens": [], "model": model,
+            "pre_tokenizer": alone if model.get("ignore_merges") else None}))  # whole words may be looked up first
+        self.byte_letters = _byte_letters()
+        self.known: dict[str, int] = {}  # the place of a piece in ``sizes``
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        texts = ["\n".join([*words[i:i + WORDS_AT_ONCE], ""]).encode() for i in range(0, len(words), WORDS_AT_ONCE)]
+        texts = [self.byte_letters[np.frombuffer(t, np.uint8)].tobytes().decode("utf-32-le") for t in texts]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._ids(self.merger, texts)])
+        last = ids == self.between
+        return ids[~last], np.diff(np.flatnonzero(last), prepend=-1) - 1
+
+    def encode(self, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct pieces."""
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        places = np.fromiter(map(self.known.get, texts, itertools.repeat(-1)), np.int64, len(texts))
+        new = places < 0
+        word = pc.match_substring_regex(pieces, WORD).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(new & word), np.flatnonzero(new & ~word)])
+        places[order] = len(self.known) + np.arange(len(order))
+        unknown, n_words = [texts[i] for i in order.tolist()], np.count_nonzero(new & word)
+        ids, sizes = self._merged(unknown[:n_words])
+        others = self._ids(self.tokenizer, unknown[n_words:])
+        ids = np.concatenate([self.ids, ids, *others])
+        sizes = np.concatenate([self.sizes, sizes, np.array([*map(len, others)], np.int64)])
+        if len(self.known) < REMEMBERED:
+            self.known.update(zip(unknown, range(len(self.known), len(sizes))))
+            self.ids, self.sizes = ids, sizes
+        return _binary(ids, sizes).take(pa.array(places))
 
 
 @functools.lru_cache(1)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids that it gave to pieces of text, kept by the Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {}
+def _encoder(definition: str) -> _Encoder:
+    """The encoder that a Python worker keeps."""
+    return _Encoder(definition)
+
+
+def _binary(ids: np.ndarray, sizes: np.ndarray) -> pa.LargeBinaryArray:
+    """``ids`` as one value for each of ``sizes``."""
+    edges = np.append(0, 4 * np.cumsum(sizes, dtype=np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
 
 
 def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All texts cut where words begin and end, and where each text's pieces begin.
 
     Byte-level tokenizers split before the space that begins a word, after a word, and after
-    a single line break, so no token crosses a cut. Only ASCII letters are known as such here;
-    other words stay with what is beside them.
+    a single line break, so no token crosses a cut. Only letters up to \u00ff are known as such
+    here; other words stay with what is beside them.
     """
     edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    letters = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
-    cut = np.zeros(len(letters) + 1, bool)
-    cut[:-2] = (letters[:-1] == 32) & ~MAY_BE_SPACE[letters[1:]]
-    cut[1:-1] |= LETTER[letters[:-1]] & ENDS_WORD[letters[1:]]
-    cut[2:-1] |= PRINTED[letters[:-2]] & (letters[1:-1] == 10) & LETTER[letters[2:]]
+    text = memoryview(texts.buffers()[2] or b"")[edges[0]:edges[-1]]
+    kinds = np.frombuffer(bytes(text).translate(KINDS), np.uint8)
+
+    def are(kind: int) -> np.ndarray:
+        return kinds & kind != 0
+
+    letter, latin = are(LETTER), are(LATIN_1)[:-1] & are(LATIN_2)[1:]
+    letter[:-1] |= latin
+    letter[1:] |= latin
+    cut = np.zeros(len(kinds) + 1, bool)
+    cut[:-2] = are(SPACE)[:-1] & ~are(MAY_BE_SPACE)[1:]
+    cut[1:-1] |= letter[:-1] & are(ENDS_WORD)[1:]
+    cut[2:-1] |= are(PRINTED)[:-2] & are(BREAK)[1:-1] & letter[2:]
     cut[edges - edges[0]] = True
     at = (np.flatnonzero(cut) + edges[0]).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.string(), len(at) - 1, [None, pa.py_buffer(at), texts.buffers()[2]])
     return pieces, np.searchsorted(at, edges)
 
 
-def _one_word(piece: str) -> bool:
-    """Whether a piece is one run of ASCII letters, which the tokenizer would not split before merging."""
-    return piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
-
-
 def _encoded(texts: pa.StringArray, definition: str) -> list[np.ndarray]:
     """Token ids of each text; every distinct piece is encoded once."""
-    tokenizer, known = _tokenizer(definition)
     pieces, edges = _pieces(texts)
     numbered = pieces.dictionary_encode()
-    distinct = numbered.dictionary.to_pylist()
-    unknown = [p for p in distinct if p not in known]
-    mixed = [p for p in unknown if not _one_word(p)]
-    made = {p: array("I", e.ids).tobytes() for p, e in zip(mixed, tokenizer.encode_batch_fast(mixed, add_special_tokens=False))}
-    merged = tokenizer.model.tokenize
-    made |= {p: array("I", [t.id for t in merged(p.replace(" ", SPACE))]).tobytes() for p in unknown if _one_word(p)}
-    found = [known.get(p) or made.get(p, b"") for p in distinct]
-    if len(known) < REMEMBERED:
-        known.update(made)
-    flat, length = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-    own = numbered.indices.to_numpy()
-    ends = np.cumsum(length[own])
-    ids = flat[np.repeat(np.cumsum(length)[own] - ends, length[own]) + np.arange(ends[-1] if len(ends) else 0)]
-    return np.split(ids, np.append(0, ends)[edges[1:-1]])
+    found = _encoder(definition).encode(numbered.dictionary).take(numbered.indices)
+    ends = np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1] // 4
+    return np.split(np.frombuffer(found.buffers()[2] or b"", np.uint32)[:ends[-1]], ends[edges[1:-1]])
 
 
 @functools.lru_cache(1)
@@ -109,7 +168,7 @@ def _compression() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor
 
 def packed(ids: np.ndarray) -> bytes:
     """Ids as compressed 32-bit numbers, byte place by byte place."""
-    return _compression()[0].compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return _compression()[0].compress((ids.astype(np.uint32) >> BYTE_PLACES).astype(np.uint8).tobytes())
 
 
 def unpacked(ids: bytes) -> np.ndarray:
@@ -155,6 +214,13 @@ class Coder:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.filler = int(np.argmax(self.sizes)) if len(self.ids) else 0
 
+    @functools.cached_property
+    def ranks(self) -> np.ndarray:
+        """The place of each id in ``ids``."""
+        ranks = np.zeros(int(self.ids.max(initial=-1)) + 1, np.int32)
+        ranks[self.ids] = np.arange(len(self.ids))
+        return ranks
+
     @functools.cached_property
     def at_slot(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes.astype(np.int64))
@@ -178,15 +244,16 @@ class Coder:
     def decode(self, states: np.ndarray, at: np.ndarray, words: np.ndarray, steps: int) -> np.ndarray:
         """Stretches x ``steps`` x lanes of ids, from each stretch's states and the place of its first word."""
         ranks = np.zeros((steps, len(states), LANES), np.int32)
-        mask, words = np.uint64((1 << SCALE_BITS) - 1), np.append(words, np.uint32(0))
+        mask, words = np.uint64((1 << SCALE_BITS) - 1), np.append(words, np.uint32(0)).astype(np.uint64)
+        last = at[:, None] - 1  # the word that each stretch took last
         for step in range(steps):
             slot = states & mask
-            rank = ranks[step] = self.at_slot[slot.astype(np.int64)]
-            states = self.sizes[rank] * (states >> np.uint64(SCALE_BITS)) + slot - self.starts[rank]
+            rank = ranks[step] = self.at_slot.take(slot.view(np.int64))
+            states = self.sizes.take(rank) * (states >> np.uint64(SCALE_BITS)) + slot - self.starts.take(rank)
             low = states < LOWEST
-            nth = np.cumsum(low, axis=1)
-            states[low] = states[low] << HALF | words[(at[:, None] + nth - 1)[low]]
-            at = at + nth[:, -1]
+            taken = last + np.cumsum(low, axis=1)
+            states = np.where(low, states << HALF | words.take(taken), states)
+            last = taken[:, -1:]
         return self.ids[ranks.transpose(1, 0, 2)]
 
 
@@ -202,7 +269,7 @@ def _cut(ids: np.ndarray, filler: int) -> list[np.ndarray]:
 def encode_block(ids: np.ndarray, coder: Coder) -> dict:
     """``checkpoints`` and ``words`` of a block of ids."""
     states, words = [], []
-    for part in _cut(np.searchsorted(coder.ids, ids), coder.filler):
+    for part in _cut(coder.ranks[ids], coder.filler):
         for kept, made in zip((states, words), coder.encode(part)):
             kept.extend(made)
     at = np.cumsum([0, *map(len, words)]) // 4

@@ -1,12 +1,14 @@
 """Manifests, spelling variants and token files on small made-up tables, against plain versions."""
 
 import hashlib
+import json
 import os
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +121,28 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, definition, work
     assert token_files.read(spark, f"{work_dir}/none").count() == 0
 
 
+def test_accented_words_are_pieces_of_their_own():
+    pieces, edges = token_files._pieces(pa.array(["déjà, été.", "", "où\nÉté 2×ÿ"]))
+    assert pieces.to_pylist() == ["déjà", ",", " été", ".", "où", "\nÉté", " 2×ÿ"]
+    assert edges.tolist() == [0, 4, 4, 7]
+
+
+@pytest.mark.parametrize("whole_words_first", [False, True])
+def test_pieces_get_the_ids_of_whole_texts(definition, whole_words_first):
+    parts = json.loads(definition)
+    parts["model"]["ignore_merges"] = whole_words_first
+    parts["model"]["vocab"]["\u0120qzxqz"] = 50_300  # a made-up word that no merge gives
+    changed = json.dumps(parts)
+    tokenizer = Tokenizer.from_str(changed)
+    tokenizer.encode_special_tokens = True
+    marks = ["a", "the", " qzxqz", " ", "  ", "\n", "\t", "é", "É", "×", "÷", "ª", "ß", "ÿ", "Ā", "中", "'s", "'", "1", "²", "\u0301",
+             "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\0", ".", "\r\n", "<|endoftext|>", "😀", "да"]
+    texts = ["".join(RNG.choices(marks, k=RNG.randint(0, 30))) for _ in range(3000)]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert any(50_300 in ids for ids in expected) == whole_words_first
+    assert [ids.tolist() for ids in token_files._encoded(pa.array(texts), changed)] == expected
+
+
 @pytest.mark.parametrize("size", [0, 1, 64, token_files.STRETCH, token_files.STRETCH + 1, 3 * token_files.STRETCH - 65])
 def test_blocks_decode_and_notice_damage(size):
     ids = np.array([min(50_000, int(RNG.paretovariate(0.6))) for _ in range(size)], np.int32)
