@@ -182,10 +182,27 @@ def label_encode(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
     return coded.select("sales_id", *columns)
 
 
-def category_means(features: DataFrame, column: str = TARGET_COLUMN, target: str = "amount") -> DataFrame:
-    """Fit the target encoding: mean non-NULL target per non-NULL value of ``column``."""
+def level_totals(features: DataFrame) -> DataFrame:
+    """Sales summed per combination of category name and encoded levels.
+
+    ``amount`` is the sum and ``priced`` the number of the sales' non-NULL amounts. All
+    encodings can be fitted on this table, whose size follows the catalogue, not the sales.
+    """
+    return features.groupBy(TARGET_COLUMN, *LABEL_COLUMNS, *ONE_HOT_COLUMNS) \
+        .agg(F.sum("amount").alias("amount"), F.count("amount").alias("priced"))
+
+
+def category_means(features: DataFrame, column: str = TARGET_COLUMN, target: str = "amount",
+                   count: str | None = None) -> DataFrame:
+    """Fit the target encoding: mean non-NULL target per non-NULL value of ``column``.
+
+    With ``count``, ``target`` is a decimal sum of that many values (see :func:`level_totals`).
+    """
+    mean = F.avg(target)
+    if count:  # a sum of 28 whole digits leaves ten decimals to the quotient, as many as F.avg gives
+        mean = F.sum(target).cast("decimal(34,6)") / F.sum(count)
     return features.where(F.col(column).isNotNull()).groupBy(column) \
-        .agg(F.avg(target).cast("double").alias(f"{column}_target_encoded"))
+        .agg(mean.cast("double").alias(f"{column}_target_encoded"))
 
 
 def apply_target_encoding(df: DataFrame, means: DataFrame, column: str = TARGET_COLUMN) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.plans import features
@@ -42,3 +43,32 @@ def test_encoders_small(spark):
     assert means == {"F": 5.0, "M": 2.0}
     levels = features.one_hot_levels(df, ["gender"])
     assert levels == {"gender": ["F", "M"]}
+
+
+def test_fits_on_level_totals_equal_fits_on_sales(spark):
+    columns = "category_name, gender, day_type, is_allergic, product_class, resistant, amount"
+    df = spark.sql(f"""SELECT * FROM VALUES
+        ('Wine', 'M', 'weekday', 'True', 'High', 'Weak', 10.000001BD), ('Wine', 'M', 'weekday', 'True', 'High', 'Weak', 10BD),
+        ('Wine', 'F', 'weekend', NULL, 'Low', NULL, 0.000001BD), ('Wine', 'F', 'weekend', NULL, 'Low', NULL, NULL),
+        ('Snails', NULL, 'weekday', NULL, NULL, 'Durable', NULL), ('', 'F', 'weekday', 'False', '', 'Weak', -2BD),
+        (NULL, 'X', 'weekday', 'False', 'Medium', 'Weak', 7BD), ('', 'F', 'weekday', 'False', '', 'Weak', -5BD),
+        ('', 'M', 'weekday', 'False', '', 'Weak', 1BD) AS t({columns})""") \
+        .withColumn("amount", F.col("amount").cast("decimal(38,6)"))
+    for rows in (df, df.limit(0)):
+        totals = features.level_totals(rows)
+        assert totals.count() == rows.drop("amount").distinct().count()
+        assert set(features.category_means(totals, count="priced").collect()) == set(features.category_means(rows).collect())
+        assert set(features.label_mapping(totals).collect()) == set(features.label_mapping(rows).collect())
+        assert features.one_hot_levels(totals) == features.one_hot_levels(rows)
+
+
+def test_encodings_are_fitted_without_reading_the_sales_again(spark, work_dir, monkeypatch):
+    read = {}
+    for name in ("label_mapping", "category_means", "one_hot_levels"):
+        def fit(table, *args, fit=getattr(features, name), name=name, **options):
+            read[name] = table.inputFiles()
+            return fit(table, *args, **options)
+        monkeypatch.setattr(features, name, fit)
+    jobs.model_dataset(spark, data_dir("sf0.001"), work_dir)
+    sales = set(spark.read.parquet(f"{work_dir}/feature_table").inputFiles())
+    assert len(read) == 3 and not any(sales & set(files) for files in read.values())
