op8_document_fingerprints: cut texts into parts with fewer passes over their letters

Symptom: fingerprinting documents took 604 CPU seconds per GB of input.
Evidence: 547 of these seconds were spent in Python, most of them on cutting texts: the rolling hash made twelve passes, full stops were looked up by a set search, and 64-bit running counts covered every letter.
Fix: hashes of one, two and four letters are put together to those of twelve, full stops are found in a table, and only chosen cuts are checked for a stop nearby; all fingerprints stay the same.
Effect: at 0.6 GB of input CPU 656 -> 561 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5076 -> 3295 s, shuffle 6.85 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 494 -> 387 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -20,9 +20,23 @@ from pyspark.sql import functions as F
 
 PLACES = 256
 STOPS = "\n.!?\u3002\uff01\uff1f\u0964\u061f\u06d4"  # line break and full stops of several scripts
+IS_STOP = np.isin(np.arange(1 << 16), [ord(c) for c in STOPS])  # by code; the last also stands for all above
 CONTEXT = 12       # characters that decide on a cut inside a sentence
+BASE = 0x01000193  # of the hash of these characters
 PIECE_BITS = 6     # such a cut comes about every 2^PIECE_BITS characters
-AT_ONCE = 1 << 14  # paragraphs that are summed together
+AT_ONCE = 1 << 14  # paragraphs that are summed together, in 16 bits
+
+
+def _rolling_hash(codes: np.ndarray) -> np.ndarray:
+    """Hash of the ``CONTEXT`` characters from each place on, except the last such place.
+
+    A polynomial in ``BASE`` modulo 2^32: hashes of one, two and four characters are put
+    together to those of twelve.
+    """
+    two = codes[:-1] * np.uint32(BASE) + codes[1:]
+    four = two[:-2] * np.uint32(pow(BASE, 2, 1 << 32)) + two[2:]
+    shift = np.uint32(pow(BASE, 4, 1 << 32))
+    return (four[:-9] * shift + four[4:-5]) * shift + four[8:-1]
 
 
 def parts_of(text: str) -> list[str]:
@@ -30,15 +44,14 @@ def parts_of(text: str) -> list[str]:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     if not len(codes):
         return []
-    stops = np.isin(codes, [ord(c) for c in STOPS])
-    ends = stops & ~np.append(stops[1:], False)
+    stops = IS_STOP.take(codes, mode="clip")
+    ends = stops.copy()
+    ends[:-1] &= ~stops[1:]
     if len(codes) > CONTEXT:
-        rolled = np.zeros(len(codes) - CONTEXT, np.uint32)
-        for back in range(CONTEXT):
-            rolled = rolled * np.uint32(0x01000193) + codes[back:back + len(rolled)]
-        seen = np.cumsum(stops)
-        within = seen[CONTEXT - 1:-1] - np.append(0, seen[:-CONTEXT - 1]) == 0
-        ends[CONTEXT - 1:-1] |= within & (rolled * np.uint32(0x9E3779B1) >> np.uint32(32 - PIECE_BITS) == 0)
+        chosen = np.flatnonzero(_rolling_hash(codes) * np.uint32(0x9E3779B1) >> np.uint32(32 - PIECE_BITS) == 0)
+        places = np.flatnonzero(stops)
+        within = np.searchsorted(places, chosen) == np.searchsorted(places, chosen + CONTEXT)  # no stop between
+        ends[chosen[within] + CONTEXT - 1] = True
     cuts = [0, *(np.flatnonzero(ends) + 1).tolist(), len(codes)]
     return [part for start, end in zip(cuts, cuts[1:]) if (part := text[start:end].strip())]
 
@@ -54,7 +67,7 @@ def vector(text: str | None) -> np.ndarray:
         own = [part.encode("utf-8", "surrogatepass") for part in parts[at:at + AT_ONCE]]
         hashes = b"".join([xxhash.xxh3_128_digest(part, seed) for part in own for seed in (1, 2)])
         bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(len(own), -1), axis=1)
-        total += 2 * bits.sum(axis=0, dtype=np.int64) - len(own)
+        total += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(own)
     return total.astype(np.uint32)
 
 

@@ -301,6 +301,27 @@ def test_sentences_are_cut_alike_anywhere():
     assert fingerprints.parts_of("") == fingerprints.parts_of(" \n") == []
 
 
+@pytest.mark.parametrize("letters", ["ab \n.!", "abcdefgh ", "ab. \u3002\uffff\U0001f600\ud800\x00"])
+def test_sentences_are_cut_after_stops_and_chosen_letters(letters):
+    def ends_part(text: str, at: int) -> bool:
+        """Whether a part of ``text`` ends before place ``at``."""
+        before = text[max(0, at - fingerprints.CONTEXT):at]
+        if before[-1] in fingerprints.STOPS:
+            return text[at] not in fingerprints.STOPS
+        value = 0
+        for letter in before:
+            value = (value * 0x01000193 + ord(letter)) % 2 ** 32
+        return len(before) == fingerprints.CONTEXT and not set(before) & set(fingerprints.STOPS) \
+            and value * 0x9E3779B1 % 2 ** 32 < 2 ** (32 - fingerprints.PIECE_BITS)
+
+    drawn = random.Random(5)
+    for size in [*range(30), 500, 3000]:
+        text = "".join(drawn.choices(letters, k=size))
+        cuts = [0, *(at for at in range(1, size) if ends_part(text, at)), size]
+        parts = [text[a:b].strip() for a, b in zip(cuts, cuts[1:])]
+        assert fingerprints.parts_of(text) == [part for part in parts if part]
+
+
 def test_main_text_of_a_page():
     # A made-up page.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
