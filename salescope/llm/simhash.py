@@ -11,6 +11,8 @@ broadcast would collect one side in the driver's memory.
 
 from __future__ import annotations
 
+from itertools import islice, repeat
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -35,18 +37,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    last = min(shingle_words, len(words)) - 1
-    digest = xxhash.xxh64_digest
+    size = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(words[first:] for first in range(size))))
+    digests = map(xxhash.xxh64_digest, shingles, repeat(42))
     ones = np.zeros(64, np.int64)
-    for at in range(0, len(words) - last, BLOCK):
-        spans = zip(starts[at:at + BLOCK].tolist(), ends[at + last:at + last + BLOCK].tolist())
-        hashes = b"".join([digest(joined[i:j], 42) for i, j in spans])
+    while hashes := b"".join(islice(digests, BLOCK)):
         bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
         ones += bits.sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * ones > len(words) - last).view(">i8")[0])
+    return int(np.packbits(2 * ones > len(words) - size + 1).view(">i8")[0])
 
 
 def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

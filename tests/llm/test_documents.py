@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from salescope.llm import (
@@ -57,6 +58,17 @@ def _groups(values, linked):
     return root
 
 
+@pytest.mark.parametrize("shingle_words", [1, 3, 4])
+def test_simhash_takes_the_majority_of_all_shingles(monkeypatch, shingle_words):
+    monkeypatch.setattr(simhash, "BLOCK", 7)  # texts of less than one, of exactly one and of several blocks
+    for text in [None, "", " \n", "One", "one TWO", "\u00c9t\u00e9 \ud800 x\u00a0y\tz", *(" ".join(WORDS[:n]) for n in (3, 7, 9, 10, 60))]:
+        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+        size = min(shingle_words, len(words))
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[at:at + size]), 42) for at in range(len(words) - size + 1)] if words else []
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, shingle_words) % 2 ** 64 == expected
+
+
 def test_links_between_fingerprints_are_complete(spark):
     values = set()
     for _ in range(12):
